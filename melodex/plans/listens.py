@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from melodex.functions.events import (date_of, encode_listen, hour_of, int_field, is_object,
                                       minute_text, parse_payload, string_field, utc_date)
 from melodex.operators.joins import broadcast_if_small
-from melodex.operators.latest import latest_per_key
 from melodex.operators.sessions import sessionize
 from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, SONG_ATTRIBUTES
+from melodex.sources.history_store import merge_latest
 from melodex.sources.tables import read_table
 
 MESSAGES_TABLE = "listen_messages"
@@ -83,14 +83,7 @@ def merge_history(stored: DataFrame, cands: DataFrame) -> DataFrame:
     wins, any candidate beats the stored row, and stored rows without
     candidates stay. The key includes the minute, so no key is hot.
     """
-    old = stored.select(*HISTORY_NAMES, F.lit(0).alias("_src"),
-                        F.lit(None).cast("bigint").alias("seq"),
-                        F.lit(None).cast("bigint").alias("song_id"))
-    new = cands.select(*HISTORY_NAMES, F.lit(1).alias("_src"), "seq", "song_id")
-    merged = latest_per_key(old.unionByName(new), HISTORY_KEY,
-                            [F.col("_src").desc(), F.col("seq").desc_nulls_last(),
-                             F.col("song_id").desc_nulls_last()])
-    return merged.select(*HISTORY_NAMES)
+    return merge_latest(stored, cands)
 
 
 QUARANTINE_REASONS = ["unreadable", "no_name", "no_time", "bad_time", "no_song", "unknown_song"]
