@@ -54,3 +54,8 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def sf01_or_001(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
