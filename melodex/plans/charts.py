@@ -69,10 +69,24 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Per country and month: best title, its score and the mean score.
 
-    The best title is the smallest title among the rows with the highest
-    score, taken in the same aggregation as the maximum and the mean, so
-    the job needs one shuffle.
+    Two hash aggregations: first per (country, month, title), which folds
+    the many repeats of charting songs map-side, then per (country, month)
+    over the distinct titles only. Picking the smallest title among the best
+    needs an ordered (sort-based) aggregate; running it on distinct titles
+    rather than on raw rows keeps the sort small.
     """
+    per_title = clean.groupBy(*GROUP, "title").agg(
+        F.max("score").alias("top"), F.sum("score").alias("total"), F.count(F.lit(1)).alias("rows"))
+    best = F.min(F.struct((-F.col("top")).alias("neg"), F.col("title").alias("title")))
+    agg = per_title.groupBy(*GROUP).agg(best.alias("best"), F.sum("total").alias("total"),
+                                        F.sum("rows").alias("rows"))
+    return agg.select(*GROUP, F.col("best.title").alias("best_song"),
+                      (-F.col("best.neg")).alias("max_score"),
+                      (F.col("total") / F.col("rows")).alias("avg_score"))
+
+
+def monthly_stats_single_pass(clean: DataFrame) -> DataFrame:
+    """Monthly statistics in one aggregation, as a streaming query needs it."""
     best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("title").alias("title")))
     agg = clean.groupBy(*GROUP).agg(best.alias("best"), F.avg("score").alias("avg_score"))
     return agg.select(*GROUP, F.col("best.title").alias("best_song"),

@@ -29,18 +29,29 @@ CATALOG_COLUMNS = ["song_id", "name"] + [src for src, _ in SONG_ATTRIBUTES]
 
 
 def decode(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """(seq, arrived_at, id, name, song, time, date, hour) per message, repeats kept."""
+    """(seq, arrived_at, id, name, song, time, date, hour) per message, repeats kept.
+
+    The payload is parsed once per message. The decoded fields come out of
+    a one-row generator so that later filters on them (a missing key, a
+    join on the title) stay above the decode instead of being pushed below
+    it, which would parse the payload again for every predicate.
+    """
     payload = parse_payload("value")
     parsed = messages.select("seq", "arrived_at", "value", payload.alias("_p"))
-    out = parsed.select(
-        "seq", "arrived_at",
-        int_field(F.col("_p"), "id").alias("id"),
-        string_field(F.col("_p"), "name").alias("name"),
-        string_field(F.col("_p"), "song").alias("song"),
-        string_field(F.col("_p"), "time").alias("time"),
-        *([is_object(F.col("_p")).alias("readable"), "value"] if keep_payload else []))
-    return out.select(*out.columns[:6], date_of("time").alias("date"), hour_of("time").alias("hour"),
-                      *out.columns[6:])
+    p = F.col("_p")
+    fields = parsed.select(
+        "seq", "arrived_at", "value",
+        int_field(p, "id").alias("id"),
+        string_field(p, "name").alias("name"),
+        string_field(p, "song").alias("song"),
+        string_field(p, "time").alias("time"),
+        is_object(p).alias("readable"))
+    row = F.struct(
+        F.col("id"), F.col("name"), F.col("song"), F.col("time"),
+        date_of("time").alias("date"), hour_of("time").alias("hour"), F.col("readable"))
+    out = fields.select("seq", "arrived_at", "value", F.inline(F.array(row)))
+    extra = ["readable", "value"] if keep_payload else []
+    return out.select(*DECODED_COLUMNS, *extra)
 
 
 def prepare_catalog(catalog: DataFrame) -> DataFrame:

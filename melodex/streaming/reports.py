@@ -95,7 +95,7 @@ def run_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_monthly_stats(raw: DataFrame) -> DataFrame:
     """Streaming monthly chart statistics over raw chart rows."""
-    return charts.monthly_stats(charts.clean_rows(raw))
+    return charts.monthly_stats_single_pass(charts.clean_rows(raw))
 
 
 def run_chart_monthly_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

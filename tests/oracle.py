@@ -52,3 +52,9 @@ def assert_same_rows(spark_df, con, sql, ordered: bool = False):
         missing = list((cw - cg).items())[:5]
         extra = list((cg - cw).items())[:5]
         assert cg == cw, f"missing {missing} extra {extra} (got {len(got)} want {len(want)})"
+
+
+def rounded_rows(df, places: int = 9):
+    """Rows of ``df`` sorted, floats rounded, for comparisons that ignore summation order."""
+    return sorted((tuple(round(v, places) if isinstance(v, float) else v for v in r) for r in df.collect()),
+                  key=repr)

@@ -79,7 +79,9 @@ def test_csv_round_trip_matches_table(spark, sf001, scratch):
     back = charts.read_chart_csv(spark, out)
     a = charts.monthly_stats(charts.clean_rows(back))
     b = charts.run_chart_monthly_stats(spark, sf001)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    def rounded(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert rounded(a) == rounded(b)
 
 
 @pytest.mark.parametrize("run,sql", [
@@ -96,8 +98,8 @@ def test_matches_reference_sql(spark, sf001, run, sql):
 def test_keep_hash_differs_only_in_best_song(spark, sf001):
     a = charts.run_chart_monthly_stats(spark, sf001)
     b = charts.run_chart_monthly_stats_keep_hash(spark, sf001)
-    ka = {(r.country, r.year, r.month): (r.max_score, r.avg_score) for r in a.collect()}
-    kb = {(r.country, r.year, r.month): (r.max_score, r.avg_score) for r in b.collect()}
+    ka = {(r.country, r.year, r.month): (r.max_score, round(r.avg_score, 12)) for r in a.collect()}
+    kb = {(r.country, r.year, r.month): (r.max_score, round(r.avg_score, 12)) for r in b.collect()}
     assert ka == kb
 
 

@@ -7,6 +7,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from tests.oracle import rounded_rows
+
 from melodex.plans import history as history_plans
 from melodex.plans import listens
 from melodex.sources.history_store import HistoryStore, RecordStore, create_history_table
@@ -15,7 +17,7 @@ from melodex.streaming import ingest
 
 
 def _sorted(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return rounded_rows(df)
 
 
 def test_stream_equals_batch_merge(spark, sf001):

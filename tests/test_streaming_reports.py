@@ -6,13 +6,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.oracle import rounded_rows
+
 from melodex.plans import charts, text
 from melodex.sources.tables import read_table
 from melodex.streaming import reports
 
 
 def _sorted(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return rounded_rows(df)
 
 
 def test_word_count_stream_equals_batch(spark, sf001):
