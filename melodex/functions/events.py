@@ -23,9 +23,10 @@ def parse_payload(value: Column | str) -> Column:
     return F.try_parse_json(_col(value).cast("string"))
 
 
-def is_object(payload: Column) -> Column:
-    """True when the parsed payload is a JSON object."""
-    return F.coalesce(F.startswith(F.schema_of_variant(payload), F.lit("OBJECT")), F.lit(False))
+def is_object(payload: Column, value: Column | str) -> Column:
+    """True when the payload parsed and its text opens with ``{``, i.e. is a JSON object."""
+    text = _col(value).cast("string")
+    return F.coalesce(payload.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
 def _json_type(payload: Column, field: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from melodex.functions.events import (date_of, encode_listen, hour_of, int_field, is_object,
                                       minute_text, parse_payload, string_field, utc_date)
 from melodex.operators.joins import broadcast_if_small
+from melodex.operators.parallelism import spread
 from melodex.operators.sessions import sessionize
 from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, SONG_ATTRIBUTES
 from melodex.sources.history_store import merge_latest
@@ -45,7 +46,7 @@ def decode(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
         string_field(p, "name").alias("name"),
         string_field(p, "song").alias("song"),
         string_field(p, "time").alias("time"),
-        is_object(p).alias("readable"))
+        is_object(p, "value").alias("readable"))
     row = F.struct(
         F.col("id"), F.col("name"), F.col("song"), F.col("time"),
         date_of("time").alias("date"), hour_of("time").alias("hour"), F.col("readable"))
@@ -230,7 +231,7 @@ def synthesize(catalog: DataFrame, n: int = 1000, users: int = 50, seed: int = 0
 # -- runs over a folder of tables --------------------------------------------
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES_TABLE).select("seq", "arrived_at", "value")
+    return spread(read_table(spark, tables_dir, MESSAGES_TABLE).select("seq", "arrived_at", "value"))
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,8 +33,16 @@ class BatchLog:
         self.partition_by = list(partition_by)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows, replacing an earlier attempt of the same batch."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        """Write one batch's rows, replacing an earlier attempt of the same batch.
+
+        With partition columns, rows are first rebalanced on them: each
+        partition value lands in few tasks and so in few files, while
+        adaptive execution still splits a value that holds much of the batch.
+        """
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/batch_id={batch_id}")

@@ -49,9 +49,8 @@ class HistoryStore:
         return self.base.select(*[F.col(n).cast(t) for n, t in HISTORY_COLUMNS])
 
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
-        """Log one batch's candidates, keeping only each key's winner within the batch."""
-        winners = latest_per_key(cands, HISTORY_KEY, [F.col("seq").desc(), F.col("song_id").desc()])
-        self.log.write(winners, batch_id)
+        """Log one batch's candidates; readers pick each key's winner."""
+        self.log.write(cands, batch_id)
 
     def changes(self) -> DataFrame:
         return self.log.read().drop("batch_id")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from melodex.functions.text import tokens
 from melodex.operators.latest import latest_per_key
+from melodex.operators.parallelism import spread
 from melodex.plans import charts, listens
 from melodex.session import new_work_dir
 from melodex.sources.batch_log import BatchLog
@@ -114,7 +115,7 @@ def run_chart_monthly_stats_stream(spark: SparkSession, tables_dir: str) -> Data
 
 def window_plays_partial(messages: DataFrame, minutes: int = 10) -> DataFrame:
     """Plays per arrival window and song within one batch of messages."""
-    d = listens.decode(messages).where(F.col("song").isNotNull())
+    d = listens.decode(spread(messages)).where(F.col("song").isNotNull())
     w = F.window("arrived_at", f"{minutes} minutes")
     return (d.groupBy(w.alias("w"), "song").agg(F.count(F.lit(1)).alias("plays"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
