@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from melodex.functions.chart import (clean_title, country_or_global, finite_or_null,
                                      integer_or_null, month_of, reject_reason, six_decimals,
                                      year_of)
+from melodex.operators.barrier import derive_once
+from melodex.operators.parallelism import spread
 from melodex.operators.ranking import top_k, top_k_per_group
 from melodex.sources.files import read_positional_csv, write_kv_report
 from melodex.sources.tables import read_table
@@ -44,49 +46,44 @@ def read_chart_csv(spark: SparkSession, path: str, fields: dict[int, str] | None
     return read_positional_csv(spark, path, fields or CHART_FIELDS, CHART_WIDTH)
 
 
+def _checked(raw: DataFrame, drop_hash: bool, extra: tuple[str, ...]) -> DataFrame:
+    """Every raw row with its reject reason and typed fields, computed once."""
+    return derive_once(raw, list(extra), [
+        reject_reason("snapshot_date", "danceability").alias("_reason"),
+        country_or_global("country").alias("country"),
+        year_of("snapshot_date").alias("year"),
+        month_of("snapshot_date").alias("month"),
+        F.col("snapshot_date"),
+        clean_title("name", drop_hash).alias("title"),
+        finite_or_null("danceability").alias("score")])
+
+
 def clean_rows(raw: DataFrame, drop_hash: bool = True, *extra: str) -> DataFrame:
     """Typed rows (country, year, month, snapshot_date, title, score) of usable raw rows.
 
     ``extra`` raw columns are carried along unchanged.
     """
-    return (raw.where(reject_reason("snapshot_date", "danceability").isNull())
-            .select(country_or_global("country").alias("country"),
-                    year_of("snapshot_date").alias("year"),
-                    month_of("snapshot_date").alias("month"),
-                    F.col("snapshot_date"),
-                    clean_title("name", drop_hash).alias("title"),
-                    finite_or_null("danceability").alias("score"),
-                    *extra))
+    checked = _checked(raw, drop_hash, extra)
+    return checked.where(F.col("_reason").isNull()).select(
+        "country", "year", "month", "snapshot_date", "title", "score", *extra)
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Rows that cleaning drops, as read, with the first failing check as reason."""
-    return (raw.select("name", "country", "snapshot_date", "danceability",
-                       reject_reason("snapshot_date", "danceability").alias("reason"))
+    return (derive_once(raw, ["name", "country", "snapshot_date", "danceability"],
+                        [reject_reason("snapshot_date", "danceability").alias("reason")])
             .where(F.col("reason").isNotNull()))
 
 
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Per country and month: best title, its score and the mean score.
 
-    Two hash aggregations: first per (country, month, title), which folds
-    the many repeats of charting songs map-side, then per (country, month)
-    over the distinct titles only. Picking the smallest title among the best
-    needs an ordered (sort-based) aggregate; running it on distinct titles
-    rather than on raw rows keeps the sort small.
+    One aggregation computes all three, so the job needs one shuffle. The
+    best title is the minimum of (-score, title), so ties go to the smallest
+    title; that string-valued minimum makes Spark aggregate by sorting each
+    map partition on the group key before the partial step, which measured
+    faster than folding per-title rows first with a second shuffle.
     """
-    per_title = clean.groupBy(*GROUP, "title").agg(
-        F.max("score").alias("top"), F.sum("score").alias("total"), F.count(F.lit(1)).alias("rows"))
-    best = F.min(F.struct((-F.col("top")).alias("neg"), F.col("title").alias("title")))
-    agg = per_title.groupBy(*GROUP).agg(best.alias("best"), F.sum("total").alias("total"),
-                                        F.sum("rows").alias("rows"))
-    return agg.select(*GROUP, F.col("best.title").alias("best_song"),
-                      (-F.col("best.neg")).alias("max_score"),
-                      (F.col("total") / F.col("rows")).alias("avg_score"))
-
-
-def monthly_stats_single_pass(clean: DataFrame) -> DataFrame:
-    """Monthly statistics in one aggregation, as a streaming query needs it."""
     best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("title").alias("title")))
     agg = clean.groupBy(*GROUP).agg(best.alias("best"), F.avg("score").alias("avg_score"))
     return agg.select(*GROUP, F.col("best.title").alias("best_song"),
@@ -179,7 +176,7 @@ def top_titles_per_country(clean: DataFrame, k: int = 10) -> DataFrame:
 # -- runs over a folder of tables --------------------------------------------
 
 def _raw(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, tables_dir, CHART_TABLE).select(*cols)
+    return spread(read_table(spark, tables_dir, CHART_TABLE).select(*cols))
 
 
 _CORE = ("name", "country", "snapshot_date", "danceability")

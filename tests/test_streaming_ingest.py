@@ -92,3 +92,12 @@ def test_history_table_create_is_idempotent(spark, sf0001, scratch):
     again = create_history_table(spark, "music_t1.listening_history", loc)
     assert again.count() == rows.count()
     assert again.columns == first.columns
+
+
+def test_console_debug_prints_batches(spark, sf0001, scratch, capfd):
+    msgs = ingest.stream_table(spark, sf0001, "listen_messages")
+    q = ingest.console_debug(msgs, read_table(spark, sf0001, "song_catalog"), os.path.join(scratch, "ck"),
+                             num_rows=3, available_now=True)
+    q.awaitTermination()
+    out = capfd.readouterr().out
+    assert "Batch: 0" in out and "only showing top 3 rows" in out
