@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 
 def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int) -> DataFrame:
-    """``df`` with ``session_start``: the time of the first row of the row's session."""
+    """``df`` with ``session_start``: the time of the first row of the row's session.
+
+    ``df`` is read by several branches of the plan; pass a materialised
+    (checkpointed or stored) input when it is expensive to compute.
+    """
     gap_us = gap_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
     rows = df.withColumn("_b", F.floor(micros / F.lit(gap_us)))

@@ -154,9 +154,21 @@ def late(decoded: DataFrame) -> DataFrame:
                  .alias("late")))
 
 
-def sessions(decoded: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Listening sessions per listener, split at gaps of more than ``gap_minutes``."""
-    named = decoded.where(F.col("name").isNotNull()).select("name", "arrived_at", "seq", "song")
+def named_listens(decoded: DataFrame) -> DataFrame:
+    """(name, arrived_at, seq, song) of messages with a listener name."""
+    return decoded.where(F.col("name").isNotNull()).select("name", "arrived_at", "seq", "song")
+
+
+def sessions(decoded: DataFrame, gap_minutes: int = 30, materialize: bool = False) -> DataFrame:
+    """Listening sessions per listener, split at gaps of more than ``gap_minutes``.
+
+    The session split reads its input in several plan branches; with
+    ``materialize`` the four narrow input columns are checkpointed to the
+    shared checkpoint folder first, so payloads are decoded only once.
+    """
+    named = named_listens(decoded)
+    if materialize:
+        named = named.checkpoint(eager=True)
     s = sessionize(named, "name", "arrived_at", "seq", gap_minutes * 60)
     return s.groupBy("name", "session_start").agg(
         F.max("arrived_at").alias("session_end"),
@@ -274,7 +286,7 @@ def run_late_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_listen_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions(decode(_messages(spark, tables_dir)))
+    return sessions(decode(_messages(spark, tables_dir)), materialize=True)
 
 
 def run_distinct_listeners_per_date_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
