@@ -59,6 +59,18 @@ class HistoryStore:
         """The history as it stands: one row per key."""
         return merge_latest(self.stored(), self.changes())
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the groups in ``keys`` (any subset of the key columns).
+
+        Both the snapshot and the change log are narrowed to those groups
+        before the merge, so the cost follows the groups asked for, not the
+        size of the history; the date column lets the change log's date
+        partitions be pruned.
+        """
+        cols = keys.columns
+        return merge_latest(self.stored().join(keys, cols, "left_semi"),
+                            self.changes().join(keys, cols, "left_semi"))
+
     def compact(self, path: str) -> None:
         """Write the current history as a new snapshot partitioned by date."""
         self.read().write.mode("overwrite").partitionBy("date").parquet(path)
