@@ -101,3 +101,9 @@ def test_console_debug_prints_batches(spark, sf0001, scratch, capfd):
     q.awaitTermination()
     out = capfd.readouterr().out
     assert "Batch: 0" in out and "only showing top 3 rows" in out
+
+
+def test_compaction_keeps_the_rows(spark, sf001):
+    compacted = ingest.run_history_compaction(spark, sf001)
+    batch = listens.run_merged_history(spark, sf001)
+    assert _sorted(compacted.select(*batch.columns)) == _sorted(batch)
