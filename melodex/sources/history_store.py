@@ -72,8 +72,15 @@ class HistoryStore:
                             self.changes().join(keys, cols, "left_semi"))
 
     def compact(self, path: str) -> None:
-        """Write the current history as a new snapshot partitioned by date."""
-        self.read().write.mode("overwrite").partitionBy("date").parquet(path)
+        """Write the current history as a new snapshot partitioned by date.
+
+        Rows are rebalanced on date, so each date gets a few well-sized
+        files (a very large date is still split), and sorted within files
+        by name, hour and newest time, the order lookups read them in.
+        """
+        (self.read().hint("rebalance", "date")
+         .sortWithinPartitions("date", "name", "hour", F.col("time").desc())
+         .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
 class RecordStore:
