@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from melodex.plans import listens
+from melodex.schemas import HISTORY_SCHEMA
 from tests.oracle import assert_same_rows, duck
 
 T0 = dt.datetime(2024, 3, 3, 10, 0, tzinfo=dt.timezone.utc)
@@ -38,8 +39,7 @@ def edge(spark):
                  ("loudness", "double"), ("mode", "int"), ("speechiness", "double"),
                  ("instrumentalness", "double"), ("liveness", "double"), ("valence", "double")]:
         catalog = catalog.withColumn(c, F.lit(None).cast(t))
-    stored = spark.createDataFrame([], listens.HISTORY_NAMES and __import__(
-        "melodex.schemas", fromlist=["HISTORY_SCHEMA"]).HISTORY_SCHEMA)
+    stored = spark.createDataFrame([], HISTORY_SCHEMA)
     return msgs, catalog, stored
 
 
@@ -81,7 +81,6 @@ def test_edge_quarantine(edge):
 
 def test_candidates_beat_stored(spark, edge):
     msgs, catalog, stored = edge
-    from melodex.schemas import HISTORY_SCHEMA
     row = {n: None for n in HISTORY_SCHEMA.names}
     row.update(name="u1", date="2024-03-03", hour=10, time="2024-03-03 10:01", id=99, song="Old")
     old = spark.createDataFrame([tuple(row[n] for n in HISTORY_SCHEMA.names)], HISTORY_SCHEMA)

@@ -11,7 +11,7 @@ from tests.oracle import rounded_rows
 
 from melodex.plans import history as history_plans
 from melodex.plans import listens
-from melodex.sources.history_store import HistoryStore, RecordStore, create_history_table
+from melodex.sources.history_store import HistoryStore, create_history_table
 from melodex.sources.tables import read_table
 from melodex.streaming import ingest
 
