@@ -9,7 +9,7 @@ country or song costs one partial row per map partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.chart import (clean_title, country_or_global, finite_or_null,
@@ -75,6 +75,21 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+REJECT_REASONS = ["blank_date", "blank_score", "short_date", "bad_date", "bad_score"]
+
+
+def write_rejected_rows(raw: DataFrame, path: str) -> dict[str, int]:
+    """Write the rows cleaning drops to the quarantine folder ``path``, replacing earlier output.
+
+    Returns the number of rows per reason, counted while writing.
+    """
+    counts = Observation("rejected")
+    rejected = rejected_rows(raw).observe(
+        counts, *[F.sum((F.col("reason") == r).cast("long")).alias(r) for r in REJECT_REASONS])
+    rejected.write.mode("overwrite").parquet(path)
+    return {r: int(counts.get.get(r) or 0) for r in REJECT_REASONS}
+
+
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Per country and month: best title, its score and the mean score.
 

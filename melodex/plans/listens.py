@@ -9,7 +9,7 @@ message's song exactly. Candidates are merged into the history by key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.events import (date_of, encode_listen, hour_of, int_field, is_object,
@@ -116,6 +116,20 @@ def quarantine(messages: DataFrame, catalog: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def write_quarantine(messages: DataFrame, catalog: DataFrame, path: str) -> dict[str, int]:
+    """Append this run's quarantined messages to the table at ``path``, partitioned by reason.
+
+    Returns the number of messages set aside per reason, counted while
+    writing so the messages are decoded once.
+    """
+    counts = Observation("quarantine")
+    q = quarantine(messages, catalog)
+    observed = q.observe(counts, *[F.sum((F.col("reason") == r).cast("long")).alias(r)
+                                   for r in QUARANTINE_REASONS])
+    observed.write.mode("append").partitionBy("reason").parquet(path)
+    return {r: int(counts.get.get(r) or 0) for r in QUARANTINE_REASONS}
+
+
 def _normalized_title(c):
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 

@@ -137,3 +137,10 @@ def test_feature_means_and_song_days_run(spark, sf001):
     sd = charts.run_chart_song_days(spark, sf001)
     r = sd.agg(F.sum("rows")).first()[0]
     assert r == charts.run_chart_clean_rows(spark, sf001).count()
+
+
+def test_write_rejected_rows_counts(spark, edge_raw, scratch):
+    path = os.path.join(scratch, "rejected")
+    counts = charts.write_rejected_rows(edge_raw, path)
+    assert counts == {"blank_date": 2, "blank_score": 1, "short_date": 1, "bad_date": 1, "bad_score": 2}
+    assert spark.read.parquet(path).count() == 7

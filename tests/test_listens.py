@@ -149,3 +149,13 @@ def test_quarantine_plus_candidates_are_all_messages(spark, sf001):
     n_cand_msgs = cands.select("seq").distinct().count()
     assert q.count() + n_cand_msgs == msgs.count()
     assert q.join(cands.select("seq"), "seq", "left_semi").count() == 0
+
+
+def test_write_quarantine_reports_counts(spark, edge, scratch):
+    msgs, catalog, _ = edge
+    path = f"{scratch}/quarantine"
+    counts = listens.write_quarantine(msgs, catalog, path)
+    assert counts == {"unreadable": 1, "no_name": 0, "no_time": 1, "bad_time": 0, "no_song": 0,
+                      "unknown_song": 1}
+    back = spark.read.parquet(path)
+    assert sorted(r.seq for r in back.collect()) == [4, 6, 7]
