@@ -43,6 +43,13 @@ class HistoryStore:
         self.base = base
         self.log = BatchLog(spark, f"{self.root}/changes", CANDIDATE_SCHEMA, partition_by=["date"])
 
+    def create(self) -> None:
+        """Create the store's change log folder if it does not exist yet."""
+        if not path_exists(self.spark, self.log.root):
+            jvm = self.spark.sparkContext._jvm
+            p = jvm.org.apache.hadoop.fs.Path(self.log.root)
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
     def stored(self) -> DataFrame:
         if self.base is None:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from melodex.functions.text import tokens
 from melodex.operators.latest import latest_per_key
@@ -99,6 +100,17 @@ def running_monthly_stats(raw: DataFrame) -> DataFrame:
     return charts.monthly_stats(charts.clean_rows(raw))
 
 
+def stream_chart_csv(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw chart rows of the CSV files arriving in ``folder``, fields taken by position."""
+    schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(charts.CHART_WIDTH)])
+    reader = (spark.readStream.schema(schema).option("header", "false")
+              .option("quote", '"').option("escape", '"'))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.csv(folder)
+    return raw.select(*[F.col(f"_c{pos}").alias(name) for pos, name in sorted(charts.CHART_FIELDS.items())])
+
+
 def run_chart_monthly_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the chart rows through running monthly statistics; return the final table."""
     work = new_work_dir(spark, "chart_monthly_stats_stream")
