@@ -15,7 +15,11 @@ def build_session(app_name: str = "melodex", master: str | None = None,
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
     ones at run time; the session time zone is pinned to UTC because event
-    and arrival times are UTC instants.
+    and arrival times are UTC instants. Streaming state (running word
+    counts, running chart statistics) is kept in RocksDB, so state larger
+    than executor memory spills to local disk and is checkpointed.
+    For large inputs pass ``shuffle_partitions`` of about the shuffled
+    bytes divided by 200 MB; adaptive execution merges what turns out small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,7 +28,10 @@ def build_session(app_name: str = "melodex", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
