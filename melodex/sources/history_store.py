@@ -90,6 +90,29 @@ class HistoryStore:
          .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
+class ExternalUpsert:
+    """Writes each batch's winners to a store that upserts by key itself.
+
+    For a wide-column store keyed like the history (for example the
+    Cassandra connector, ``fmt="org.apache.spark.sql.cassandra"`` with
+    ``keyspace`` and ``table`` options), only each key's winner within the
+    batch is sent, so the store's last-write-wins upsert keeps the right
+    row; a replayed batch rewrites the same rows.
+    """
+
+    def __init__(self, fmt: str, options: dict[str, str]):
+        self.fmt = fmt
+        self.options = options
+
+    def create(self) -> None:
+        """Nothing to create: the external table is managed by its store."""
+
+    def write_batch(self, cands: DataFrame, batch_id: int) -> None:
+        winners = latest_per_key(cands, HISTORY_KEY, [F.col("seq").desc(), F.col("song_id").desc()])
+        (winners.select(*HISTORY_NAMES).write.format(self.fmt).options(**self.options)
+         .mode("append").save())
+
+
 class RecordStore:
     """Rows upserted by a key: the row with the highest seq wins."""
 

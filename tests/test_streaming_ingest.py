@@ -107,3 +107,18 @@ def test_compaction_keeps_the_rows(spark, sf001):
     compacted = ingest.run_history_compaction(spark, sf001)
     batch = listens.run_merged_history(spark, sf001)
     assert _sorted(compacted.select(*batch.columns)) == _sorted(batch)
+
+
+def test_external_upsert_receives_batch_winners(spark, sf001, scratch):
+    from melodex.sources.history_store import ExternalUpsert
+    out = os.path.join(scratch, "external")
+    sink = ExternalUpsert("parquet", {"path": out})
+    msgs = read_table(spark, sf001, "listen_messages")
+    ing = ingest.ListenIngest(spark, sink, read_table(spark, sf001, "song_catalog"), os.path.join(scratch, "c"))
+    ing.process(msgs, 0)
+    got = spark.read.parquet(out)
+    cands = listens.candidates(listens.decode(msgs), read_table(spark, sf001, "song_catalog"))
+    empty = spark.createDataFrame([], got.schema)
+    want = listens.merge_history(empty, cands)
+    assert got.count() == want.count()
+    assert _sorted(got.select(*want.columns)) == _sorted(want)
