@@ -188,6 +188,30 @@ def top_titles_per_country(clean: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("country", "rank", "title", "rows")
 
 
+def title_streaks(clean: DataFrame) -> DataFrame:
+    """Per country and title: the longest run of consecutive calendar days on the chart.
+
+    Only dates that are real calendar dates (``yyyy-MM-dd``) take part.
+    Consecutive days share ``date - position``, so each run is one group
+    (gaps and islands). The window over a (country, title) holds one row
+    per distinct chart day, a size set by the calendar, not by the rows.
+    Returns (country, title, chart_days, longest_streak, streak_start, streak_end).
+    """
+    days = (clean.select("country", "title", F.try_to_date("snapshot_date", "yyyy-MM-dd").alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    pos = F.row_number().over(Window.partitionBy("country", "title").orderBy("day"))
+    runs = (days.withColumn("_run", F.date_sub("day", pos))
+            .groupBy("country", "title", "_run")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("day").alias("start"), F.max("day").alias("end")))
+    longest = F.max(F.struct(F.col("length"), (-F.datediff("start", F.lit("1970-01-01"))).alias("_neg"),
+                             F.col("start"), F.col("end")))
+    return (runs.groupBy("country", "title")
+            .agg(F.sum("length").alias("chart_days"), longest.alias("_best"))
+            .select("country", "title", "chart_days",
+                    F.col("_best.length").alias("longest_streak"),
+                    F.col("_best.start").alias("streak_start"), F.col("_best.end").alias("streak_end")))
+
+
 # -- runs over a folder of tables --------------------------------------------
 
 def _raw(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -245,6 +269,10 @@ def run_chart_top_titles_per_country(spark: SparkSession, tables_dir: str) -> Da
     return top_titles_per_country(clean_rows(_raw(spark, tables_dir, *_CORE)))
 
 
+def run_chart_title_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_streaks(clean_rows(_raw(spark, tables_dir, *_CORE)))
+
+
 def chart_report_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Read chart CSV files, compute the monthly statistics and write the report."""
     stats = monthly_stats(clean_rows(read_chart_csv(spark, input_path)))
@@ -307,3 +335,22 @@ SELECT name, country, snapshot_date, danceability, reason FROM (
   END AS reason FROM chart_snapshots)
 WHERE reason IS NOT NULL
 """
+
+TITLE_STREAKS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT country, title, TRY_CAST(try_strptime(snapshot_date, '%Y-%m-%d') AS DATE) AS day
+  FROM ({CLEAN_ROWS_SQL})
+  WHERE TRY_CAST(try_strptime(snapshot_date, '%Y-%m-%d') AS DATE) IS NOT NULL),
+r AS (
+  SELECT country, title, day,
+         day - CAST(row_number() OVER (PARTITION BY country, title ORDER BY day) AS INTEGER) AS run
+  FROM d),
+g AS (
+  SELECT country, title, run, count(*) AS length, min(day) AS start, max(day) AS "end"
+  FROM r GROUP BY country, title, run)
+SELECT country, title, sum(length) AS chart_days,
+       arg_max(length, struct_pack(l := length, s := -epoch(start))) AS longest_streak,
+       arg_max(start, struct_pack(l := length, s := -epoch(start))) AS streak_start,
+       arg_max("end", struct_pack(l := length, s := -epoch(start))) AS streak_end
+FROM g GROUP BY country, title
+"""

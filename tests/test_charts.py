@@ -90,6 +90,7 @@ def test_csv_round_trip_matches_table(spark, sf001, scratch):
     (charts.run_chart_distinct_titles, charts.DISTINCT_TITLES_SQL),
     (charts.run_chart_top_titles_per_country, charts.TOP_TITLES_PER_COUNTRY_SQL),
     (charts.run_chart_rejected_rows, charts.REJECTED_ROWS_SQL),
+    (charts.run_chart_title_streaks, charts.TITLE_STREAKS_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, run, sql):
     assert_same_rows(run(spark, sf001), duck(sf001), sql)
@@ -144,3 +145,15 @@ def test_write_rejected_rows_counts(spark, edge_raw, scratch):
     counts = charts.write_rejected_rows(edge_raw, path)
     assert counts == {"blank_date": 2, "blank_score": 1, "short_date": 1, "bad_date": 1, "bad_score": 2}
     assert spark.read.parquet(path).count() == 7
+
+
+def test_title_streaks_edge(spark):
+    # Made-up chart days: a 3-day run, a gap, a 3-day run; the earlier run wins the tie.
+    days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-05", "2024-01-06", "2024-01-07",
+            "2024-01-07", "2024-02-3x"]
+    rows = [("GR", 2024, 1, d, "Song", 0.5) for d in days]
+    clean = spark.createDataFrame(rows, "country string, year int, month int, snapshot_date string, "
+                                        "title string, score double")
+    r = charts.title_streaks(clean).first()
+    assert (r.chart_days, r.longest_streak, str(r.streak_start), str(r.streak_end)) == \
+        (6, 3, "2024-01-01", "2024-01-03")
