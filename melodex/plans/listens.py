@@ -163,8 +163,8 @@ def late(decoded: DataFrame) -> DataFrame:
     return (decoded.select(arrival.alias("arrival_date"), "date")
             .groupBy("arrival_date")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum(F.col("date").isNull().cast("long")).alias("undated"),
-                 F.sum((F.col("date") < F.date_format("arrival_date", "yyyy-MM-dd")).cast("long"))
+                 F.count(F.when(F.col("date").isNull(), 1)).alias("undated"),
+                 F.count(F.when(F.col("date") < F.date_format("arrival_date", "yyyy-MM-dd"), 1))
                  .alias("late")))
 
 
@@ -334,3 +334,146 @@ FROM song_catalog WHERE name IS NOT NULL GROUP BY name HAVING count(*) >= 2
 FORMAT_ARRIVAL_TIME_SQL = """
 SELECT seq, strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS minute_text FROM listen_messages
 """
+
+DECODED_CTE = r"""
+m AS (SELECT seq, arrived_at, value, TRY(decode(value)) AS text FROM listen_messages),
+v AS (SELECT seq, arrived_at, value, text,
+             CASE WHEN text IS NOT NULL AND json_valid(text) THEN text END AS valid
+      FROM m),
+o AS (SELECT seq, arrived_at, value, text, coalesce(json_type(valid) = 'OBJECT', false) AS readable,
+             CASE WHEN json_type(valid) = 'OBJECT' THEN valid END AS j
+      FROM v),
+f AS (SELECT seq, arrived_at, value, text, readable,
+        CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(json_extract_string(j, '$.id') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+             THEN CAST(json_extract_string(j, '$.id') AS INTEGER) END AS id,
+        CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
+        CASE WHEN json_type(j, '$.song') = 'VARCHAR' THEN json_extract_string(j, '$.song') END AS song,
+        CASE WHEN json_type(j, '$.time') = 'VARCHAR' THEN json_extract_string(j, '$.time') END AS time
+      FROM o),
+decoded AS (
+  SELECT seq, arrived_at, id, name, song, time,
+         CASE WHEN strpos(time, ' ') > 0 THEN substr(time, 1, strpos(time, ' ') - 1) END AS date,
+         CASE WHEN strpos(time, ' ') > 0
+               AND regexp_full_match(substr(time, strpos(time, ' ') + 1, 2), '[0-9]{2}')
+              THEN CAST(substr(time, strpos(time, ' ') + 1, 2) AS INTEGER) END AS hour,
+         readable, value, text
+  FROM f)
+"""
+
+DECODE_LISTENS_SQL = "WITH " + DECODED_CTE + """
+SELECT seq, arrived_at, id, name, song, time, date, hour FROM decoded
+"""
+
+_ENRICHED_COLUMNS = """
+  d.seq, c.song_id, d.id, d.name, d.song, d.time, d.date, d.hour, c.artists, c.duration_ms, c.album_name,
+  c.album_release_date, c.danceability, c.energy, c."key" AS musical_key, c.loudness, c.mode,
+  c.speechiness, c.acousticness, c.instrumentalness, c.liveness, c.valence, c.tempo
+"""
+
+ENRICH_LISTENS_SQL = "WITH " + DECODED_CTE + f"""
+SELECT {_ENRICHED_COLUMNS} FROM decoded d JOIN song_catalog c ON d.song = c.name
+"""
+
+_CANDIDATES_CTE = DECODED_CTE + f""",
+enriched AS (SELECT {_ENRICHED_COLUMNS} FROM decoded d JOIN song_catalog c ON d.song = c.name
+             WHERE d.name IS NOT NULL AND d.time IS NOT NULL AND d.date IS NOT NULL AND d.hour IS NOT NULL),
+cand AS (
+  SELECT name, date, hour, time, id, song, artists, duration_ms, album_name, album_release_date,
+         CAST(danceability AS FLOAT) AS danceability, CAST(energy AS FLOAT) AS energy, musical_key,
+         CAST(loudness AS FLOAT) AS loudness, CAST(mode AS FLOAT) AS mode,
+         CAST(speechiness AS FLOAT) AS speechiness, CAST(acousticness AS FLOAT) AS acousticness,
+         CAST(instrumentalness AS FLOAT) AS instrumentalness, CAST(liveness AS FLOAT) AS liveness,
+         CAST(valence AS FLOAT) AS valence, CAST(tempo AS FLOAT) AS tempo, 1 AS src, seq, song_id
+  FROM enriched)
+"""
+
+_HISTORY_COLUMNS_SQL = ("name, date, hour, time, id, song, artists, duration_ms, album_name, album_release_date, "
+                        "danceability, energy, musical_key, loudness, mode, speechiness, acousticness, "
+                        "instrumentalness, liveness, valence, tempo")
+
+MERGED_HISTORY_SQL = "WITH " + _CANDIDATES_CTE + f""",
+stored AS (SELECT {_HISTORY_COLUMNS_SQL}, 0 AS src, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS song_id
+           FROM listening_history),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY name, date, hour, time
+                               ORDER BY src DESC, seq DESC NULLS LAST, song_id DESC NULLS LAST) AS rn
+  FROM (SELECT * FROM cand UNION ALL SELECT * FROM stored))
+SELECT {_HISTORY_COLUMNS_SQL} FROM ranked WHERE rn = 1
+"""
+
+OVERWRITTEN_LISTENS_SQL = "WITH " + _CANDIDATES_CTE + """,
+competitors AS (
+  SELECT name, date, hour, time FROM cand
+  UNION ALL SELECT DISTINCT name, date, hour, time FROM listening_history),
+lost AS (SELECT name, date, hour, time, count(*) - 1 AS n FROM competitors
+         GROUP BY name, date, hour, time HAVING count(*) > 1)
+SELECT name, date, CAST(sum(n) AS BIGINT) AS overwritten, count(*) AS keys FROM lost GROUP BY name, date
+"""
+
+LISTEN_QUARANTINE_SQL = "WITH " + DECODED_CTE + """,
+titles AS (SELECT DISTINCT name AS title FROM song_catalog WHERE name IS NOT NULL)
+SELECT seq, reason, text AS value FROM (
+  SELECT d.seq, d.text, CASE
+      WHEN NOT d.readable THEN 'unreadable'
+      WHEN d.name IS NULL THEN 'no_name'
+      WHEN d.time IS NULL THEN 'no_time'
+      WHEN d.date IS NULL OR d.hour IS NULL THEN 'bad_time'
+      WHEN d.song IS NULL THEN 'no_song'
+      WHEN t.title IS NULL THEN 'unknown_song' END AS reason
+  FROM decoded d LEFT JOIN titles t ON d.song = t.title)
+WHERE reason IS NOT NULL
+"""
+
+UNMATCHED_LISTENS_SQL = "WITH " + DECODED_CTE + r""",
+titles AS (SELECT DISTINCT name FROM song_catalog WHERE name IS NOT NULL),
+near AS (SELECT DISTINCT lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS norm FROM titles),
+missing AS (SELECT song, name FROM decoded WHERE song IS NOT NULL AND song NOT IN (SELECT name FROM titles))
+SELECT song, count(*) AS listens, count(DISTINCT name) AS listeners,
+       lower(regexp_replace(song, '^\s+|\s+$', '', 'g')) IN (SELECT norm FROM near) AS near_match
+FROM missing GROUP BY song
+"""
+
+LATE_LISTENS_SQL = "WITH " + DECODED_CTE + """
+SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE date IS NULL) AS undated,
+       count(*) FILTER (WHERE date < strftime(CAST(arrived_at AT TIME ZONE 'UTC' AS DATE), '%Y-%m-%d')) AS late
+FROM decoded GROUP BY 1
+"""
+
+LISTEN_SESSIONS_SQL = "WITH " + DECODED_CTE + """,
+n AS (SELECT name, arrived_at, seq, song,
+             lag(arrived_at) OVER (PARTITION BY name ORDER BY arrived_at, seq) AS prev
+      FROM decoded WHERE name IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR arrived_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY name ORDER BY arrived_at, seq ROWS UNBOUNDED PRECEDING) AS sid
+      FROM n)
+SELECT name, min(arrived_at) AS session_start, max(arrived_at) AS session_end, count(*) AS plays,
+       count(DISTINCT song) AS songs
+FROM s GROUP BY name, sid
+"""
+
+INGEST_RECORDS_SQL = "WITH " + DECODED_CTE + """
+SELECT id, name, song FROM (
+  SELECT id, name, song, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+  FROM decoded WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+DISTINCT_MESSAGES_SQL = """
+SELECT min(seq) AS seq, arg_min(arrived_at, seq) AS arrived_at, value, count(*) AS copies
+FROM listen_messages WHERE value IS NOT NULL GROUP BY value
+"""
+
+SONG_PLAYS_BY_WINDOW_SQL = "WITH " + DECODED_CTE + """
+SELECT to_timestamp(floor(epoch(arrived_at) / 600) * 600) AS window_start,
+       to_timestamp(floor(epoch(arrived_at) / 600) * 600 + 600) AS window_end,
+       song, count(*) AS plays
+FROM decoded WHERE song IS NOT NULL GROUP BY ALL
+"""
+
+LIVE_HOURLY_TASTE_SQL = "WITH merged AS (" + MERGED_HISTORY_SQL + """)
+SELECT name, date, hour, count(*) AS listens, avg(CAST(danceability AS DOUBLE)) AS avg_danceability,
+       avg(CAST(tempo AS DOUBLE)) AS avg_tempo, avg(CAST(acousticness AS DOUBLE)) AS avg_acousticness
+FROM merged GROUP BY name, date, hour
+"""

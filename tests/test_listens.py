@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,21 @@ def test_write_quarantine_reports_counts(spark, edge, scratch):
                       "unknown_song": 1}
     back = spark.read.parquet(path)
     assert sorted(r.seq for r in back.collect()) == [4, 6, 7]
+
+
+@pytest.mark.parametrize("run,sql", [
+    (listens.run_decode_listens, listens.DECODE_LISTENS_SQL),
+    (listens.run_enrich_listens, listens.ENRICH_LISTENS_SQL),
+    (listens.run_merged_history, listens.MERGED_HISTORY_SQL),
+    (listens.run_overwritten_listens, listens.OVERWRITTEN_LISTENS_SQL),
+    (listens.run_listen_quarantine, listens.LISTEN_QUARANTINE_SQL),
+    (listens.run_unmatched_listens, listens.UNMATCHED_LISTENS_SQL),
+    (listens.run_late_listens, listens.LATE_LISTENS_SQL),
+    (listens.run_listen_sessions, listens.LISTEN_SESSIONS_SQL),
+])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, run, sql, scale):
+    tables = f"{data_root}/{scale}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
+    assert_same_rows(run(spark, tables), duck(tables), sql)
