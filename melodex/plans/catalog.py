@@ -154,3 +154,24 @@ def run_user_song_recommendations(spark: SparkSession, tables_dir: str) -> DataF
     return user_song_recommendations(history, _catalog(spark, tables_dir).select("name"))
 
 
+
+
+# -- reference SQL (DuckDB) over the tables registered as views ----------------
+
+SIMILAR_SONGS_SQL = """
+WITH s AS (SELECT song_id, danceability, energy, speechiness, acousticness, instrumentalness, liveness, valence
+           FROM song_catalog
+           WHERE danceability IS NOT NULL AND energy IS NOT NULL AND speechiness IS NOT NULL
+             AND acousticness IS NOT NULL AND instrumentalness IS NOT NULL AND liveness IS NOT NULL
+             AND valence IS NOT NULL),
+d AS (SELECT a.song_id, b.song_id AS neighbor_id,
+             sqrt((a.danceability - b.danceability) ** 2 + (a.energy - b.energy) ** 2
+                  + (a.speechiness - b.speechiness) ** 2 + (a.acousticness - b.acousticness) ** 2
+                  + (a.instrumentalness - b.instrumentalness) ** 2 + (a.liveness - b.liveness) ** 2
+                  + (a.valence - b.valence) ** 2) AS distance
+      FROM s a JOIN s b ON a.song_id <> b.song_id)
+SELECT song_id, rank, neighbor_id, distance FROM (
+  SELECT song_id, CAST(row_number() OVER (PARTITION BY song_id ORDER BY distance, neighbor_id) AS INTEGER) AS rank,
+         neighbor_id, distance FROM d)
+WHERE rank <= 5
+"""

@@ -90,6 +90,19 @@ def write_rejected_rows(raw: DataFrame, path: str) -> dict[str, int]:
     return {r: int(counts.get.get(r) or 0) for r in REJECT_REASONS}
 
 
+def exact_mean(c: str) -> F.Column:
+    """Mean of a double column computed exactly in decimal, returned as a double.
+
+    A double converts to decimal through its shortest text form, so scores
+    read from decimal text are summed exactly and the mean is the double
+    nearest the true mean; half-way means such as 0.5808125 then round the
+    right way when formatted. If some value does not fit the decimal type,
+    the plain double mean is used instead.
+    """
+    dec = F.col(c).try_cast("decimal(38,18)")
+    return F.when(F.count(dec) == F.count(c), F.avg(dec).cast("double")).otherwise(F.avg(c))
+
+
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Per country and month: best title, its score and the mean score.
 
@@ -100,7 +113,7 @@ def monthly_stats(clean: DataFrame) -> DataFrame:
     faster than folding per-title rows first with a second shuffle.
     """
     best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("title").alias("title")))
-    agg = clean.groupBy(*GROUP).agg(best.alias("best"), F.avg("score").alias("avg_score"))
+    agg = clean.groupBy(*GROUP).agg(best.alias("best"), exact_mean("score").alias("avg_score"))
     return agg.select(*GROUP, F.col("best.title").alias("best_song"),
                       (-F.col("best.neg")).alias("max_score"), "avg_score")
 
@@ -354,3 +367,46 @@ SELECT country, title, sum(length) AS chart_days,
        arg_max("end", struct_pack(l := length, s := -epoch(start))) AS streak_end
 FROM g GROUP BY country, title
 """
+
+_FINITE_SQL = ("CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               "AND isfinite(TRY_CAST({c} AS DOUBLE)) THEN TRY_CAST({c} AS DOUBLE) END")
+
+FEATURE_MEANS_SQL = f"""
+WITH k AS ({CLEAN_ROWS_SQL.replace("FROM chart_snapshots", "FROM chart_snapshots_features")})
+SELECT country, year, month, count(*) AS rows,
+""" + ",\n".join(f"       avg({_FINITE_SQL.format(c=c)}) AS mean_{c}" for c in FEATURE_COLUMNS) + """
+FROM k GROUP BY country, year, month
+"""
+FEATURE_MEANS_SQL = FEATURE_MEANS_SQL.replace(
+    "SELECT CASE WHEN country IS NULL", "SELECT " + ", ".join(FEATURE_COLUMNS) + ", CASE WHEN country IS NULL"
+).replace("FROM chart_snapshots_features", "FROM chart_snapshots")
+
+SONG_DAYS_SQL = f"""
+WITH k AS ({CLEAN_ROWS_SQL.replace("SELECT CASE WHEN country IS NULL", "SELECT daily_rank, CASE WHEN country IS NULL")})
+SELECT country, title, count(DISTINCT snapshot_date) AS days, min(snapshot_date) AS first_date,
+       max(snapshot_date) AS last_date,
+       min(CASE WHEN regexp_full_match(daily_rank, '[+-]?[0-9]+') THEN TRY_CAST(daily_rank AS INTEGER) END)
+         AS best_rank,
+       count(*) AS rows
+FROM k GROUP BY country, title
+"""
+
+MONTHLY_STATS_KEEP_HASH_SQL = MONTHLY_STATS_SQL.replace(
+    "replace(coalesce(name, ''), '#', '') AS title", "coalesce(name, '') AS title")
+
+_REPORT_LINES_SQL = f"""
+SELECT country || ': ' || CAST(year AS VARCHAR) || '-' || CAST(month AS VARCHAR) AS report_key,
+       best_song || ': ' || printf('%.6f', round(CAST(max_score AS DECIMAL(38, 18)), 6)) || ', avg: '
+         || printf('%.6f', round(avg_exact, 6)) AS report_value
+FROM ({MONTHLY_STATS_SQL.replace("avg(score) AS avg_score",
+                                 "avg(score) AS avg_score, avg(CAST(score_text AS DECIMAL(38, 18))) AS avg_exact")
+      .replace("TRY_CAST(danceability AS DOUBLE) AS score", "TRY_CAST(danceability AS DOUBLE) AS score, "
+               "danceability AS score_text")})
+"""
+
+MONTHLY_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY report_key) AS INTEGER) AS line_no, report_key, report_value
+FROM ({_REPORT_LINES_SQL})
+"""
+
+REPORT_PREVIEW_SQL = MONTHLY_REPORT_SQL + " ORDER BY line_no LIMIT 100"

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, list):
@@ -45,16 +45,40 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def _signature(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
 def assert_same_rows(spark_df, con, sql, ordered: bool = False):
+    """Same rows, ignoring order; floats equal within a relative 1e-9 (summation order differs)."""
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
     if ordered:
-        assert got == want
-    else:
-        cg, cw = Counter(got), Counter(want)
-        missing = list((cw - cg).items())[:5]
-        extra = list((cg - cw).items())[:5]
-        assert cg == cw, f"missing {missing} extra {extra} (got {len(got)} want {len(want)})"
+        assert len(got) == len(want) and all(
+            all(_close(a, b) for a, b in zip(g, w)) for g, w in zip(got, want))
+        return
+    cg, cw = Counter(got), Counter(want)
+    missing, extra = list((cw - cg).elements()), list((cg - cw).elements())
+    unmatched = []
+    pool: dict = {}
+    for r in extra:
+        pool.setdefault(_signature(r), []).append(r)
+    for r in missing:
+        cands = pool.get(_signature(r), [])
+        hit = next((c for c in cands if all(_close(a, b) for a, b in zip(r, c))), None)
+        if hit is None:
+            unmatched.append(r)
+        else:
+            cands.remove(hit)
+    left = [r for rs in pool.values() for r in rs]
+    assert not unmatched and not left, \
+        f"missing {unmatched[:5]} extra {left[:5]} (got {len(got)} want {len(want)})"
 
 
 def rounded_rows(df, places: int = 9):

@@ -91,9 +91,27 @@ def test_csv_round_trip_matches_table(spark, sf001, scratch):
     (charts.run_chart_top_titles_per_country, charts.TOP_TITLES_PER_COUNTRY_SQL),
     (charts.run_chart_rejected_rows, charts.REJECTED_ROWS_SQL),
     (charts.run_chart_title_streaks, charts.TITLE_STREAKS_SQL),
+    (charts.run_chart_monthly_stats_keep_hash, charts.MONTHLY_STATS_KEEP_HASH_SQL),
+    (charts.run_chart_monthly_report, charts.MONTHLY_REPORT_SQL),
+    (charts.run_chart_report_preview, charts.REPORT_PREVIEW_SQL),
+    (charts.run_chart_monthly_feature_means, charts.FEATURE_MEANS_SQL),
+    (charts.run_chart_song_days, charts.SONG_DAYS_SQL),
 ])
-def test_matches_reference_sql(spark, sf001, run, sql):
-    assert_same_rows(run(spark, sf001), duck(sf001), sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, run, sql, scale):
+    tables = os.path.join(data_root, scale)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
+    assert_same_rows(run(spark, tables), duck(tables), sql)
+
+
+def test_half_way_means_round_away_from_zero(spark):
+    # Made-up scores whose exact mean, 0.5808125, lies half-way between two six-decimal values.
+    rows = [("GR", 2024, 1, "2024-01-01", f"T{i}", v) for i, v in enumerate([0.848, 0.3136250])]
+    clean = spark.createDataFrame(rows, "country string, year int, month int, snapshot_date string, "
+                                        "title string, score double")
+    line = charts.monthly_report(charts.monthly_stats(clean)).first()
+    assert line.report_value == "T0: 0.848000, avg: 0.580813"
 
 
 def test_keep_hash_differs_only_in_best_song(spark, sf001):
