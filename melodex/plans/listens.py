@@ -220,16 +220,12 @@ def duplicate_titles(catalog: DataFrame) -> DataFrame:
             .where(F.col("songs") >= 2))
 
 
-def synthesize(catalog: DataFrame, n: int = 1000, users: int = 50, seed: int = 0,
-               start: str = "2026-03-01 00:00", interval_seconds: int = 1) -> DataFrame:
-    """A reproducible synthetic stream of listen events drawn from the catalog.
+def _numbered_titles(catalog: DataFrame) -> tuple[DataFrame, int]:
+    """Catalog songs with a title, numbered 0..m-1 in song_id order, and m.
 
-    Every draw is a hash of (seed, field, seq), so the same parameters give
-    the same rows however the work is split. Songs are drawn from the
-    catalog songs with a title, numbered in song_id order; the numbered
-    catalog is a bounded dimension.
+    The catalog is a bounded dimension, so numbering it in one ordered
+    window is cheap.
     """
-    spark = catalog.sparkSession
     songs = catalog.where(F.col("name").isNotNull()).select("song_id", "name")
     m = songs.count()
     if m == 0:
@@ -237,21 +233,50 @@ def synthesize(catalog: DataFrame, n: int = 1000, users: int = 50, seed: int = 0
     numbered = songs.select(
         (F.row_number().over(Window.orderBy("song_id")) - 1).cast("bigint").alias("_idx"),
         F.col("name").alias("song"))
-    seq = F.col("id").alias("seq")
+    return numbered, m
+
 
+def _draw_events(seqs: DataFrame, m: int, users: int, seed: int, start: str,
+                 interval_seconds: int) -> DataFrame:
     def draw(field: str, size: int):
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), F.col("seq")), F.lit(size))
 
     t0 = F.lit(start + ":00").cast("timestamp_ntz")
-    events = spark.range(n).select(seq).select(
+    return seqs.select(
         "seq",
         draw("id", 100000).cast("int").alias("id"),
         F.concat(F.lit("user "), draw("user", users).cast("string")).alias("name"),
         draw("song", m).alias("_idx"),
         F.date_format(F.timestamp_add("SECOND", F.col("seq") * interval_seconds, t0),
                       "yyyy-MM-dd HH:mm").alias("time"))
-    joined = events.join(broadcast_if_small(numbered), "_idx")
-    return joined.select("seq", "id", "name", "song", "time")
+
+
+def synthesize(catalog: DataFrame, n: int = 1000, users: int = 50, seed: int = 0,
+               start: str = "2026-03-01 00:00", interval_seconds: int = 1) -> DataFrame:
+    """A reproducible synthetic table of listen events drawn from the catalog.
+
+    Every draw is a hash of (seed, field, seq), so the same parameters give
+    the same rows however the work is split.
+    """
+    numbered, m = _numbered_titles(catalog)
+    seqs = catalog.sparkSession.range(n).select(F.col("id").alias("seq"))
+    events = _draw_events(seqs, m, users, seed, start, interval_seconds)
+    return events.join(broadcast_if_small(numbered), "_idx").select("seq", "id", "name", "song", "time")
+
+
+def synthesize_stream(catalog: DataFrame, rows_per_batch: int = 1000, users: int = 50, seed: int = 0,
+                      start: str = "2026-03-01 00:00", interval_seconds: int = 1) -> DataFrame:
+    """The same synthetic events as an unbounded stream, ``rows_per_batch`` per micro-batch.
+
+    Built on the ``rate-micro-batch`` source, whose row numbers become
+    ``seq``, so the stream's rows equal ``synthesize`` for the same seq.
+    """
+    spark = catalog.sparkSession
+    numbered, m = _numbered_titles(catalog)
+    seqs = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+            .select(F.col("value").alias("seq")))
+    events = _draw_events(seqs, m, users, seed, start, interval_seconds)
+    return events.join(broadcast_if_small(numbered), "_idx").select("seq", "id", "name", "song", "time")
 
 
 # -- runs over a folder of tables --------------------------------------------

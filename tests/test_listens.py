@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +179,19 @@ def test_matches_reference_sql(spark, data_root, run, sql, scale):
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
     assert_same_rows(run(spark, tables), duck(tables), sql)
+
+
+def test_synthetic_stream_equals_table(spark, sf001, scratch):
+    cat = spark.read.parquet(f"{sf001}/song_catalog.parquet")
+    q = (listens.synthesize_stream(cat, rows_per_batch=200, seed=5).writeStream.format("memory")
+         .queryName("synthetic_listens").trigger(processingTime="1 second")
+         .option("checkpointLocation", f"{scratch}/ck").start())
+    deadline = time.monotonic() + 120
+    try:
+        while spark.table("synthetic_listens").count() < 600 and time.monotonic() < deadline:
+            time.sleep(1)
+    finally:
+        q.stop()
+    got = spark.table("synthetic_listens").where(F.col("seq") < 600)
+    want = listens.synthesize(cat, n=600, seed=5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
