@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
@@ -22,6 +23,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers N of the complete ``<root>/<prefix>N`` folders (holding ``_SUCCESS``)."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            tail = name[len(prefix):]
+            if tail.lstrip("-").isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(tail))
+    return sorted(found)
+
+
 class BatchLog:
     """Rows appended once per micro-batch, readable as one table with ``batch_id``."""
 
@@ -50,11 +68,54 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self.root}/batch_id={batch_id}/_SUCCESS")
 
-    def read(self) -> DataFrame:
-        """All logged rows with their ``batch_id``; empty before the first batch."""
+    def read(self, after: int | None = None) -> DataFrame:
+        """Logged rows with their ``batch_id``; only batches after ``after`` when given.
+
+        The batch filter prunes folders, so reading the tail of a long log
+        costs only the tail.
+        """
         full = StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), False)])
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], full)
-        return (self.spark.read.schema(full)
+        rows = (self.spark.read.schema(full)
                 .option("basePath", self.root)
                 .parquet(self.root))
+        return rows if after is None else rows.where(F.col("batch_id") > F.lit(after))
+
+
+class SnapshotLog:
+    """A batch log whose current view is snapshotted every ``every`` batches.
+
+    ``view(rows)`` turns logged rows (with ``batch_id``) into the current
+    result. Every ``every`` batches the view is written once to
+    ``<root>_snapshots/upto=N``; readers combine the newest complete
+    snapshot with the batches after it, so reading costs the snapshot plus
+    a short tail however long the stream has run. Old batches and
+    snapshots stay in place for a separate retention job.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, view, every: int = 20,
+                 partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.log = BatchLog(spark, root, schema, partition_by)
+        self.snapshots = f"{self.log.root}_snapshots"
+        self.view = view
+        self.every = every
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.log.write(rows, batch_id)
+        if self.every and batch_id > 0 and batch_id % self.every == 0:
+            self.view(self._rows()).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+                .write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+
+    def _rows(self) -> DataFrame:
+        done = list_numbered(self.spark, self.snapshots, "upto=")
+        if not done:
+            return self.log.read()
+        upto = done[-1]
+        snap = self.spark.read.parquet(f"{self.snapshots}/upto={upto}")
+        return snap.unionByName(self.log.read(after=upto))
+
+    def read(self) -> DataFrame:
+        """The current result."""
+        return self.view(self._rows())

@@ -20,48 +20,75 @@ from melodex.operators.latest import latest_per_key
 from melodex.operators.parallelism import spread
 from melodex.plans import charts, listens
 from melodex.session import new_work_dir
-from melodex.sources.batch_log import BatchLog
+from melodex.sources.batch_log import SnapshotLog
+from melodex.sources.messages import MESSAGE_SCHEMA
 from melodex.sources.tables import stream_table
 from melodex.streaming.common import run_to_end, start_batches
 
 
 class LatestGroups:
-    """A per-batch log of changed groups; the newest row of each group is current."""
+    """A per-batch log of changed groups; the newest row of each group is current.
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str]):
+    Snapshots of the current rows are taken every ``snapshot_every``
+    batches, so reads do not grow with the length of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], snapshot_every: int = 20):
         self.spark = spark
         self.root = root
         self.key = key
-        self.log: BatchLog | None = None
+        self.snapshot_every = snapshot_every
+        self.log: SnapshotLog | None = None
+
+    def _view(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, [F.col("batch_id").desc()]).drop("batch_id")
+
+    def _open(self, schema: StructType) -> SnapshotLog:
+        if self.log is None:
+            self.log = SnapshotLog(self.spark, self.root, schema, self._view, self.snapshot_every)
+        return self.log
 
     def writer(self):
         def process(batch: DataFrame, batch_id: int) -> None:
-            if self.log is None:
-                self.log = BatchLog(self.spark, self.root, batch.schema)
-            self.log.write(batch, batch_id)
+            self._open(batch.schema).write(batch, batch_id)
         return process
 
     def read(self, schema_of: DataFrame) -> DataFrame:
-        log = self.log or BatchLog(self.spark, self.root, schema_of.schema)
-        return latest_per_key(log.read(), self.key, [F.col("batch_id").desc()]).drop("batch_id")
+        return self._open(schema_of.schema).read()
 
 
 class PartialSums:
-    """A per-batch log of partial aggregates, combined when read."""
+    """A per-batch log of partial aggregates, merged when read, with periodic snapshots.
+
+    ``merge`` folds partial rows into fewer partial rows of the same
+    schema (it is also what a snapshot holds); ``finish`` turns merged
+    partials into the result.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merge, finish=None, snapshot_every: int = 20):
         self.spark = spark
         self.root = root
-        self.log: BatchLog | None = None
+        self.merge = merge
+        self.finish = finish or (lambda df: df)
+        self.snapshot_every = snapshot_every
+        self.log: SnapshotLog | None = None
 
     def writer(self, partial):
         def process(batch: DataFrame, batch_id: int) -> None:
             rows = partial(batch)
             if self.log is None:
-                self.log = BatchLog(self.spark, self.root, rows.schema)
+                self.log = SnapshotLog(self.spark, self.root, rows.schema,
+                                       lambda logged: self.merge(logged.drop("batch_id")),
+                                       self.snapshot_every)
             self.log.write(rows, batch_id)
         return process
 
+    def read(self, empty_partials: DataFrame) -> DataFrame:
+        """The result; ``empty_partials`` gives the schema before the first batch."""
+        if self.log is None:
+            return self.finish(self.merge(empty_partials))
+        return self.finish(self.log.read())
+
 
 # -- running word counts ---------------------------------------------------------
 
@@ -143,13 +170,10 @@ def run_song_plays_by_window_stream(spark: SparkSession, tables_dir: str) -> Dat
     """Stream the messages into per-window song plays; return the combined counts."""
     work = new_work_dir(spark, "song_plays_by_window_stream")
     messages = stream_table(spark, tables_dir, listens.MESSAGES_TABLE).select("seq", "arrived_at", "value")
-    sink = PartialSums(spark, f"{work}/plays")
+    sink = PartialSums(spark, f"{work}/plays", combine_window_plays)
     run_to_end(start_batches(messages, sink.writer(window_plays_partial), f"{work}/checkpoint",
                              available_now=True))
-    if sink.log is None:
-        return combine_window_plays(window_plays_partial(messages.sparkSession.createDataFrame(
-            [], "seq bigint, arrived_at timestamp, value binary")))
-    return combine_window_plays(sink.log.read())
+    return sink.read(window_plays_partial(spark.createDataFrame([], MESSAGE_SCHEMA)))
 
 
 # -- redelivered messages --------------------------------------------------------
@@ -161,13 +185,21 @@ def first_arrivals_partial(messages: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("seq", "arrived_at")).alias("first"), F.count(F.lit(1)).alias("copies")))
 
 
-def combine_first_arrivals(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("value").agg(F.min("first").alias("first"),
-                                           F.sum("copies").cast("bigint").alias("copies"))
+def merge_first_arrivals(partials: DataFrame) -> DataFrame:
+    """Fold partial first arrivals per payload, keeping the partial schema."""
+    return partials.groupBy("value").agg(F.min("first").alias("first"),
+                                         F.sum("copies").cast("bigint").alias("copies"))
+
+
+def finish_first_arrivals(merged: DataFrame) -> DataFrame:
     return merged.select(F.col("first.seq").alias("seq"), F.col("first.arrived_at").alias("arrived_at"),
                          "value", "copies")
 
 
+def combine_first_arrivals(partials: DataFrame) -> DataFrame:
+    return finish_first_arrivals(merge_first_arrivals(partials))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Batch form: one row per distinct payload with its first arrival and copies."""
     return combine_first_arrivals(first_arrivals_partial(messages))
@@ -177,9 +209,7 @@ def run_distinct_messages_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream the messages, dropping redeliveries; return the distinct payloads."""
     work = new_work_dir(spark, "distinct_messages_stream")
     messages = stream_table(spark, tables_dir, listens.MESSAGES_TABLE).select("seq", "arrived_at", "value")
-    sink = PartialSums(spark, f"{work}/firsts")
+    sink = PartialSums(spark, f"{work}/firsts", merge_first_arrivals, finish_first_arrivals)
     run_to_end(start_batches(messages, sink.writer(first_arrivals_partial), f"{work}/checkpoint",
                              available_now=True))
-    if sink.log is None:
-        return distinct_messages(spark.createDataFrame([], "seq bigint, arrived_at timestamp, value binary"))
-    return combine_first_arrivals(sink.log.read())
+    return sink.read(first_arrivals_partial(spark.createDataFrame([], MESSAGE_SCHEMA)))

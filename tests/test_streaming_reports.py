@@ -64,3 +64,24 @@ def test_distinct_messages_stream(spark, sf001):
     assert got.count() == msgs.where(F.col("value").isNotNull()).select("value").distinct().count()
     lowest = msgs.groupBy("value").agg(F.min("seq").alias("seq"))
     assert got.join(lowest, ["value", "seq"], "left_anti").count() == 0
+
+
+def test_snapshots_keep_results_over_many_batches(spark, sf0001, scratch):
+    """Small batches with a snapshot every 3 batches give the same counts as one batch."""
+    import shutil
+    src = os.path.join(scratch, "lines")
+    lines = read_table(spark, sf0001, "corpus_lines").select("line_id", "value")
+    for i in range(8):
+        part = os.path.join(scratch, f"p{i}")
+        lines.where(F.col("line_id") % 8 == i).select("value").coalesce(1).write.parquet(part)
+        f = next(x for x in os.listdir(part) if x.endswith(".parquet"))
+        os.makedirs(src, exist_ok=True)
+        shutil.move(os.path.join(part, f), os.path.join(src, f"l{i}.parquet"))
+    stream = (spark.readStream.schema("value string").option("maxFilesPerTrigger", 1)
+              .parquet(src))
+    sink = reports.LatestGroups(spark, os.path.join(scratch, "counts"), ["word"], snapshot_every=3)
+    q = reports.start_word_count_stream(stream, sink, os.path.join(scratch, "ck"), available_now=True)
+    q.awaitTermination()
+    assert os.path.isdir(os.path.join(scratch, "counts_snapshots", "upto=6"))
+    want = text.word_count(lines)
+    assert _sorted(sink.read(want).select("word", "count")) == _sorted(want)
