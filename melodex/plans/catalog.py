@@ -15,9 +15,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from melodex.operators.neighbors import best_by_dot_product, nearest_by_distance
+from melodex.operators.numbering import dense_ids
 from melodex.sources.tables import read_table
 
 CATALOG_TABLE = "song_catalog"
@@ -91,16 +91,6 @@ def danceability_model(catalog: DataFrame) -> DataFrame:
     return model.transform(data).select("song_id", "danceability", "predicted_danceability")
 
 
-def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
-    """Number the distinct values of ``col`` 0, 1, 2, ... without gathering them in one task."""
-    spark = values.sparkSession
-    distinct = values.select(col).distinct()
-    numbered = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    field = distinct.schema[col]
-    return spark.createDataFrame(numbered, StructType([StructField(col, field.dataType, True),
-                                                       StructField(id_col, LongType(), False)]))
-
-
 def user_song_recommendations(history: DataFrame, catalog: DataFrame, k: int = 10, rank: int = 10,
                               max_iter: int = 10, reg: float = 0.1, seed: int = 3) -> DataFrame:
     """For every listener, ``k`` catalog titles they never played, by implicit-feedback ALS.

@@ -9,12 +9,13 @@ message's song exactly. Candidates are merged into the history by key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from melodex.functions.events import (date_of, encode_listen, hour_of, int_field, is_object,
                                       minute_text, parse_payload, string_field, utc_date)
 from melodex.operators.joins import broadcast_if_small
+from melodex.operators.numbering import dense_ids
 from melodex.operators.parallelism import spread
 from melodex.operators.sessions import sessionize
 from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, SONG_ATTRIBUTES
@@ -221,18 +222,13 @@ def duplicate_titles(catalog: DataFrame) -> DataFrame:
 
 
 def _numbered_titles(catalog: DataFrame) -> tuple[DataFrame, int]:
-    """Catalog songs with a title, numbered 0..m-1 in song_id order, and m.
-
-    The catalog is a bounded dimension, so numbering it in one ordered
-    window is cheap.
-    """
+    """Catalog songs with a title, numbered 0..m-1 by a deterministic dense numbering, and m."""
     songs = catalog.where(F.col("name").isNotNull()).select("song_id", "name")
     m = songs.count()
     if m == 0:
         raise ValueError("the catalog has no titled song to draw from")
-    numbered = songs.select(
-        (F.row_number().over(Window.orderBy("song_id")) - 1).cast("bigint").alias("_idx"),
-        F.col("name").alias("song"))
+    ids = dense_ids(songs, "song_id", "_idx")
+    numbered = songs.join(ids, "song_id").select("_idx", F.col("name").alias("song"))
     return numbered, m
 
 
