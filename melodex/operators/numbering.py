@@ -28,3 +28,26 @@ def dense_ids(values: DataFrame, col: str, id_col: str, buckets: int = ID_BUCKET
         .alias("_offset"))
     return (within.join(F.broadcast(offsets), "_bucket")
             .select(col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("long").alias(id_col)))
+
+
+def ordered_ids(df: DataFrame, col: str, id_col: str, prefix_chars: int = 2) -> DataFrame:
+    """Number the rows of ``df`` 1, 2, 3, ... in ascending order of the string ``col``.
+
+    Rows are grouped by the first ``prefix_chars`` characters of ``col``;
+    because a fixed-length prefix orders the same way as the whole string,
+    numbering within each prefix group and adding the count of rows in the
+    groups before it gives the global position. Only the table of group
+    sizes, one row per prefix, is ordered in one place. Make ``col`` unique
+    for a repeatable numbering.
+    """
+    prefixed = df.withColumn("_prefix", F.substring(F.col(col), 1, prefix_chars))
+    within = prefixed.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_prefix").orderBy(F.col(col))))
+    sizes = prefixed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_prefix",
+        F.sum("_n").over(Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_offset"))
+    numbered = within.join(F.broadcast(offsets), "_prefix")
+    return numbered.withColumn(id_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("int")) \
+        .drop("_prefix", "_pos", "_offset")

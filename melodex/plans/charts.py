@@ -16,6 +16,7 @@ from melodex.functions.chart import (clean_title, country_or_global, finite_or_n
                                      integer_or_null, month_of, reject_reason, six_decimals,
                                      year_of)
 from melodex.operators.barrier import derive_once
+from melodex.operators.numbering import ordered_ids
 from melodex.operators.parallelism import spread
 from melodex.operators.ranking import top_k, top_k_per_group
 from melodex.sources.files import read_positional_csv, write_kv_report
@@ -131,13 +132,10 @@ def monthly_report(stats: DataFrame) -> DataFrame:
     """The text report: ``GR: 2024-1`` keys, ``Title: 0.900000, avg: 0.700000`` values.
 
     Lines are numbered in code point order of the key, so month 10 sorts
-    before month 2. The report has one line per country and month, a size
-    set by the calendar and the number of charts, not by the rows read, so
-    numbering it in one ordered window is cheap.
+    before month 2; the numbering is spread over key prefixes.
     """
-    return report_lines(stats).select(
-        F.row_number().over(Window.orderBy("report_key")).cast("int").alias("line_no"),
-        "report_key", "report_value")
+    numbered = ordered_ids(report_lines(stats), "report_key", "line_no")
+    return numbered.select("line_no", "report_key", "report_value")
 
 
 def report_preview(stats: DataFrame, n: int = 100) -> DataFrame:
