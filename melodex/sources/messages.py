@@ -23,12 +23,14 @@ MESSAGE_SCHEMA = StructType([
 
 def read_message_stream(spark: SparkSession, topic: str | None = None, servers: str | None = None,
                         folder: str | None = None, starting_offsets: str = "earliest",
-                        max_per_trigger: int | None = None) -> DataFrame:
+                        max_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Listen messages as a stream, from Kafka (``servers`` and ``topic``) or from a folder.
 
     From Kafka, ``seq`` orders messages by (partition, offset): the
     partition number in the top 16 bits and the offset below, which keeps
     arrival order within a partition, the only order a topic defines.
+    ``min_partitions`` splits large offset ranges at the source, so a topic
+    with few partitions still decodes on many cores without a shuffle.
     """
     if servers:
         reader = (spark.readStream.format("kafka")
@@ -37,6 +39,8 @@ def read_message_stream(spark: SparkSession, topic: str | None = None, servers:
                   .option("startingOffsets", starting_offsets))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         raw = reader.load()
         return raw.select(
             (F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("seq"),
