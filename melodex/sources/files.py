@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (DateType, StringType, StructField, StructType, TimestampNTZType,
+                               TimestampType)
 
 
 def read_text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
@@ -41,15 +42,27 @@ def read_positional_csv(spark: SparkSession, path: str, names: dict[int, str],
     return df.select(*[F.col(f"_c{pos}").alias(name) for pos, name in sorted(names.items())])
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header line and column types inferred from the data."""
+def _csv_reader(spark: SparkSession):
     return (spark.read
             .option("header", "true")
-            .option("inferSchema", "true")
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", "false")
-            .csv(path))
+            .option("multiLine", "false"))
+
+
+def read_inferred_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read CSV with a header line and column types inferred from the data.
+
+    Numbers are typed by inference; columns inferred as dates or timestamps
+    are read as the text they are, because inference would turn a release
+    date written ``1996`` into ``1996-01-01 00:00:00``.
+    """
+    inferred = (_csv_reader(spark).option("inferSchema", "true")
+                .option("samplingRatio", sampling_ratio).csv(path).schema)
+    fields = [StructField(f.name, StringType(), True)
+              if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType)) else f
+              for f in inferred.fields]
+    return _csv_reader(spark).schema(StructType(fields)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
