@@ -41,12 +41,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column, and where each row's text starts (one more entry than rows). Null is empty."""
+    """All bytes of a string or binary column, and where each row's begin (one more entry than rows). Null is empty."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
     if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string()).cast(pa.large_binary())
+        column = column.fill_null(b"" if binary else "")
+    large = pa.types.is_large_binary(column.type) or pa.types.is_large_string(column.type)
     _, offsets, data = column.buffers()
-    starts = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if offsets else np.zeros(1, np.int64)
+    starts = np.frombuffer(offsets, np.int64 if large else np.int32)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1)
+    starts = starts.astype(np.int64)
     whole = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
