@@ -166,6 +166,14 @@ def _marker(index: Broadcast, text_column: str, earlier: bool) -> Callable[[pa.R
     return mark
 
 
+def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents in which no window of any item occurs, with all their columns."""
+    columns = [F.col(c).alias(f"__{k}") for k, c in enumerate(docs.columns)]  # so that none is replaced
+    text = f"__{[c.lower() for c in docs.columns].index('text')}"
+    found = find_benchmark(docs.select(*columns), items, text_column=text).where("n_hit = 0")
+    return found.select(*(F.col(f"__{k}").alias(c) for k, c in enumerate(docs.columns)))
+
+
 def run_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document consists of benchmark passages, and of which items."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
