@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from melodex.llm.bytes import slices
 from melodex.llm.columns import add_columns
+from melodex.llm.tables import small_side
 
-SMALL_BYTES = 16 << 20
-"""Size up to which the shared lines are sent to all executors instead of joined."""
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^"'>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|aria-label|itemprop|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -191,11 +190,7 @@ def main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "
     keyed = pages.withColumn("__page", F.xxhash64(url_column, html_column))
     read = _read(keyed.select(F.col("__page").alias("page_key"), F.col(url_column).alias("url"), F.col(html_column).alias("html")))
     shared = _shared_lines(read).select(F.col("page_key").alias("__page"), F.col("shared").alias("__shared")).checkpoint()
-    size = shared.agg(F.sum(F.size("__shared") * 8 + 8)).first()[0] or 0
-    if size <= SMALL_BYTES:
-        keyed = keyed.join(F.broadcast(shared), "__page", "left")
-    else:
-        keyed = keyed.join(shared, "__page", "left")
+    keyed = keyed.join(small_side(shared, F.size("__shared") * 8 + 32), "__page", "left")
 
     def extract(rows: pa.RecordBatch) -> list[pa.Array]:
         texts = []

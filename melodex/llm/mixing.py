@@ -14,12 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from melodex.llm.tables import small_side
+
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCK_WORDS = 20_000
 SHARD_WORDS = 10_000_000
-SMALL_BYTES = 16 << 20
-"""Size up to which the plan is sent to all executors instead of joined by shuffles."""
 
 BLANK = r"\\x20\\x09-\\x0D"
 
@@ -87,10 +87,6 @@ def shard_quotas(quotas: DataFrame, levels: int, seed: int = 0) -> DataFrame:
     return nodes.withColumnRenamed("node", "shard")
 
 
-def _sent(frame: DataFrame, bytes_a_row: int) -> DataFrame:
-    return F.broadcast(frame) if frame.count() * bytes_a_row <= SMALL_BYTES else frame
-
-
 def mix(docs: DataFrame, *, id_column: str = "doc_id", source_column: str = "source", size_column: str = "size",
         weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """Add source_size, target, taken and draws to each document, which has its size in words.
@@ -114,7 +110,7 @@ def mix(docs: DataFrame, *, id_column: str = "doc_id", source_column: str = "sou
     ends = (ranges.withColumn("before", running - F.col("words")).join(named, F.col("source").eqNullSafe(F.col("__source")))
             .where("before < rest and rest <= before + words")
             .select("__source", F.col("range").alias("__range"), "number", (F.col("rest") - F.col("before")).alias("rest")))
-    inside = narrow.join(_sent(ends, 100), F.col("source").eqNullSafe(F.col("__source")) & (F.col("range") == F.col("__range")))
+    inside = narrow.join(small_side(ends, 100), F.col("source").eqNullSafe(F.col("__source")) & (F.col("range") == F.col("__range")))
     inside = inside.groupBy("number", "rest", "place").agg(F.sum("size").alias("words"))
     running = F.sum("words").over(Window.partitionBy("number").orderBy("place"))
     ends = (inside.withColumn("before", running - F.col("words")).where("before < rest and rest <= before + words")
@@ -133,12 +129,12 @@ def mix(docs: DataFrame, *, id_column: str = "doc_id", source_column: str = "sou
 
     plan = plan.select(F.col("source").alias("__source"), F.struct("number", "source_size", "target", "passes", "end", "part").alias("__plan"))
     placed = docs.drop("source_size", "target", "taken", "draws").withColumn("__place", place)
-    placed = (placed.join(_sent(plan, 200), placed[source_column].cast("string").eqNullSafe(F.col("__source")), "left")
+    placed = (placed.join(small_side(plan, 200), placed[source_column].cast("string").eqNullSafe(F.col("__source")), "left")
               .withColumn("__number", F.col("__plan.number")).withColumn("__block", F.shiftright("__place", 63 - bits)))
     words = F.expr(f"""transform(__shards, s -> struct(s.shard as shard, cast(case
         when s.pass < __plan.passes or __place < __plan.end then {size_column}
         when __place = __plan.end then round({size_column} * __plan.part) else 0 end as bigint) as words))""")
-    drawn = placed.join(_sent(dealt, 100), ["__number", "__block"], "left").withColumn("draws", F.filter(F.coalesce(words, F.array()), lambda d: d["words"] > 0))
+    drawn = placed.join(small_side(dealt, 100), ["__number", "__block"], "left").withColumn("draws", F.filter(F.coalesce(words, F.array()), lambda d: d["words"] > 0))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
     return drawn.select(*placed.drop("__source", "__plan", "__place", "__number", "__block").columns, F.col("__plan.source_size").alias("source_size"),
                         F.col("__plan.target").alias("target"), taken.alias("taken"), "draws")

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from melodex.llm.bytes import SPACED, Words, mixed, sequence_hashes, slices
 from melodex.llm.components import connected_components
+from melodex.llm.tables import SMALL_BYTES, Scratch, small_side
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 COUNTERS = 1 << 20
 _BLOCK = 1 << 16
-LONGEST_EXTENSION = 4
-KNOWN_BYTES = 32 << 20
+LEAST_DEMAND, MOST_DEMAND = 4, 8
+"""How many prefix shingles a pair must share: the fewest, unless the sets themselves are smaller, and the most."""
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -61,7 +62,7 @@ def _read_sets(rows: DataFrame) -> DataFrame:
                     np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.binary())], names)
         if counts.any():
-            blocks = counts.astype("<i8").reshape(-1, _BLOCK)
+            blocks = counts.astype("<i4").reshape(-1, _BLOCK)
             none = pa.nulls(len(blocks), pa.int64())
             yield pa.RecordBatch.from_arrays([none, none, none, pa.array([part] * len(blocks)), pa.array(range(len(blocks))), pa.array([b.tobytes() for b in blocks], pa.binary())], names)
 
@@ -76,7 +77,8 @@ def _sum_counts(counts: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, values in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                totals[block] = totals.get(block, 0) + np.frombuffer(values.as_buffer(), "<i8")
+                values = np.frombuffer(values.as_buffer(), np.uint8)
+                totals[block] = totals.get(block, 0) + values.view("<i4" if len(values) == 4 * _BLOCK else "<i8").astype(np.int64)
         for block, total in totals.items():
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
 
@@ -107,7 +109,7 @@ def _prefixes(rows: DataFrame, counts: np.ndarray) -> DataFrame:
                 order = np.lexsort((shingles, load))
                 shortest = n - -(-PERCENT * n // 100) + 1
                 cost = int(np.maximum(load[order[:shortest]].astype(np.int64) - usual, 0).sum())
-                demand = min(1 + cost.bit_length() // 2, LONGEST_EXTENSION, n - shortest + 1)
+                demand = min(LEAST_DEMAND + cost.bit_length() // 3, MOST_DEMAND, n - shortest + 1)
                 nodes.append(node)
                 sizes.append(n)
                 demands.append(demand)
@@ -121,14 +123,16 @@ def _prefixes(rows: DataFrame, counts: np.ndarray) -> DataFrame:
 
 def _contents(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The whole sets of some nodes: node, shingles (64-bit integers in ascending order)."""
-    small = nodes.count() * 8 <= KNOWN_BYTES
+    small = nodes.count() * 8 <= SMALL_BYTES
     wanted = rows.sparkSession.sparkContext.broadcast(np.sort(nodes.toPandas()["node"].to_numpy(np.int64)) if small else None)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches, "text", 1 << 22):
             found = {_name(s): s for s in _sets(batch.column("text")) if len(s)}
             if wanted.value is not None:
-                found = {k: found[k] for k in np.intersect1d(np.fromiter(found, np.int64, len(found)), wanted.value).tolist()}
+                found = {k: found[k] for k in np.intersect1d(np.fromiter(found, np.int64, len(found)), wanted.value).tolist() if k not in seen}
+                seen.update(found)  # at most the nodes wanted
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())], ["node", "shingles"])
 
     found = rows.select("text").mapInArrow(read, "node long, shingles binary")
@@ -161,20 +165,29 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     component_id. Rows that repeat an id are linked like any others.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    read = _read_sets(rows).checkpoint()
-    sets = read.where("n is not null").select("id", "n", "node")
-    prefixes = _prefixes(rows, _sum_counts(read.where("part is not null"))).checkpoint()
+    scratch = Scratch(docs.sparkSession, "near-copies")
+    read = scratch.write("read", _read_sets(rows))
+    sets = scratch.write("sets", read.where("n is not null").select("id", "n", "node"))
+    prefixes = scratch.write("prefixes", _prefixes(rows, _sum_counts(read.where("part is not null"))))
+    scratch.remove("read")
     postings = prefixes.select(F.explode("shingles").alias("shingle"), "node", "n", "demand")
-    met = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    shared = postings.join(met.drop("last"), "shingle").checkpoint()
-    contents = _contents(rows, shared.select("node").distinct()).checkpoint()
-
-    stars = (shared.where("node != first").groupBy("node", "first").count()
+    met = scratch.write("met", postings.groupBy("shingle").count().where("count > 1").select("shingle"))
+    shared = scratch.write("shared", postings.join(small_side(met, 16), "shingle"))
+    scratch.remove("prefixes", "met")
+    # a partner has 0.8 times as many shingles at least, and so a demand of its own
+    nodes = shared.groupBy("node").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(f"met >= least({LEAST_DEMAND}, ceil(0.64 * n))")
+    nodes = scratch.write("nodes", nodes.select("node"))
+    shared = scratch.write("candidates", shared.join(small_side(nodes, 16), "node"))
+    contents = scratch.write("contents", _contents(rows, nodes))
+    scratch.remove("shared", "nodes")
+
+    first = shared.groupBy("shingle").agg(F.min("node").alias("first"))
+    stars = (shared.join(first, "shingle").where("node != first").groupBy("node", "first").count()
              .groupBy("node").agg(F.max(F.struct("count", "first"))["first"].alias("b")))
-    links = _similar(stars.select(F.col("node").alias("a"), "b"), contents).checkpoint()
+    links = scratch.write("stars", _similar(stars.select(F.col("node").alias("a"), "b"), contents))
     joined = connected_components(links)
-    shared = (shared.drop("first").join(joined, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")).checkpoint())
+    shared = scratch.write("joined", shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    scratch.remove("candidates")
     # a shingle's main component is paired only with the sets outside of it
     main = (shared.groupBy("shingle", "component").count().groupBy("shingle")
             .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components")).where("components > 1"))
@@ -185,7 +198,8 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
              .where(f"100 * least(n, n_a) >= {PERCENT} * greatest(n, n_a)")
              .groupBy(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
              .agg(F.count("*").alias("met"), F.min(F.least("demand", "demand_a")).alias("demand")).where("met >= demand"))
-    links = links.union(_similar(pairs.select("a", "b"), contents)).checkpoint()
+    links = scratch.write("links", links.union(_similar(pairs.select("a", "b"), contents)))
+    scratch.remove("joined", "contents", "stars")
 
     grouped = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from melodex.llm.bytes import prefix_sums, slices, span_hashes, text_bytes
 from melodex.llm.columns import lists
+from melodex.llm.tables import Scratch, small_side
 
 LENGTH = 400
 ANCHOR_BYTES = 32
@@ -92,36 +93,42 @@ def _parts(pieces: DataFrame, length: int, width: int) -> DataFrame:
     return pieces.mapInArrow(cut, _SCHEMA)
 
 
-def _judge(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _judge(rows: DataFrame, scratch: Scratch, step: str) -> tuple[DataFrame, DataFrame]:
     """The repeated ones among rows that stand for one occurrence; and a row for each content that shares its core
     with another, to be judged by smaller parts."""
-    contents = rows.groupBy("whole").agg(
-        F.sum("n").alias("n"), F.min(F.struct("text_key", "anchor", "low", "high", "core")).alias("one")).checkpoint()
-    repeated = rows.where("n = 1").join(contents.where("n > 1").select("whole"), "whole").select("text_key", "low", "high")
-    cores = contents.groupBy(F.col("one.core").alias("core")).agg(F.count("*").alias("contents")).where("contents > 1").select("core")
-    open_ones = contents.select("one.*", "n").join(cores, "core", "left_semi")
+    contents = scratch.write(f"{step}-contents", rows.groupBy("whole").agg(
+        F.sum("n").alias("n"), F.min(F.struct("text_key", "anchor", "low", "high", "core")).alias("one")))
+    again = scratch.write(f"{step}-again", contents.where("n > 1").select("whole"))
+    repeated = scratch.write(f"{step}-repeated", rows.where("n = 1").join(small_side(again, 16), "whole").select("text_key", "low", "high").distinct())
+    cores = scratch.write(f"{step}-cores", contents.groupBy(F.col("one.core").alias("core")).agg(F.count("*").alias("contents")).where("contents > 1").select("core"))
+    open_ones = scratch.write(f"{step}-open", contents.select("one.*", "n").join(small_side(cores, 16), "core", "left_semi"))
+    scratch.remove(step, f"{step}-contents", f"{step}-again", f"{step}-cores")
     return repeated, open_ones
 
 
-def _with_bytes(open_ones: DataFrame, source: DataFrame, keys: list[str], length: int) -> DataFrame:
+def _with_bytes(open_ones: DataFrame, source: DataFrame, keys: list[str], length: int, scratch: Scratch, step: str) -> DataFrame:
     """Add each row's bytes; `source` has them from `start` on, a row for each value of `keys`."""
     rest = [c for c in ("anchor", "low", "high", "n") if c not in keys]
-    wanted = open_ones.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias("wanted"))
-    rows = source.join(wanted, keys).select(*keys, "start", "bytes", F.explode("wanted").alias("one")).select(*keys, "start", "bytes", "one.*")
+    wanted = scratch.write(f"{step}-wanted", open_ones.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias("wanted")))
+    rows = source.join(small_side(wanted, F.size("wanted") * 32 + 32), keys).select(*keys, "start", "bytes", F.explode("wanted").alias("one")).select(*keys, "start", "bytes", "one.*")
     return rows.select("text_key", "anchor", "low", "high", "n", F.col("low").alias("start"),
                        F.expr(f"substring(bytes, cast(low - start + 1 as int), cast(high - low + {length} as int))").alias("bytes"))
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Runs of window starts (low to high, in bytes) whose windows occur elsewhere too; texts: text_key, text."""
-    repeated, open_ones = _judge(_stretches(texts, length).checkpoint())
+    """Each text's runs of window starts (low to high, in bytes) whose windows occur elsewhere too; texts: text_key, text."""
+    scratch = Scratch(texts.sparkSession, "repeats")
+    repeated, open_ones = _judge(scratch.write("stretches", _stretches(texts, length)), scratch, "stretches")
     whole_texts = texts.select("text_key", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("bytes"))
     # copies of a text have one key; the first one is enough
-    pieces = _with_bytes(open_ones, whole_texts, ["text_key"], length).dropDuplicates(["text_key", "anchor", "low"]).checkpoint()
-    more, open_blocks = _judge(_parts(pieces, length, BLOCK_WINDOWS).checkpoint())
-    small = _with_bytes(open_blocks, pieces.select("text_key", "anchor", "start", "bytes"), ["text_key", "anchor"], length)
-    last, _ = _judge(_parts(small, length, 1).checkpoint())
-    return repeated.union(more).union(last).distinct()
+    pieces = _with_bytes(open_ones, whole_texts, ["text_key"], length, scratch, "stretches").dropDuplicates(["text_key", "anchor", "low"])
+    pieces = scratch.write("pieces", pieces)
+    more, open_blocks = _judge(scratch.write("blocks", _parts(pieces, length, BLOCK_WINDOWS)), scratch, "blocks")
+    small = _with_bytes(open_blocks, pieces.select("text_key", "anchor", "start", "bytes"), ["text_key", "anchor"], length, scratch, "blocks")
+    last, _ = _judge(scratch.write("windows", _parts(small, length, 1)), scratch, "windows")
+    scratch.remove("pieces")
+    runs = repeated.union(more).union(last).groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs"))
+    return scratch.write("runs", runs)
 
 
 def remove_repeats(docs: DataFrame, *, text_column: str = "text", length: int = LENGTH) -> DataFrame:
@@ -133,8 +140,8 @@ def remove_repeats(docs: DataFrame, *, text_column: str = "text", length: int =
     """
     keyed = docs.withColumn("__key", F.xxhash64(F.coalesce(text_column, F.lit(""))))
     texts = keyed.select(F.col("__key").alias("text_key"), F.col(text_column).alias("text"))
-    runs = repeated_windows(texts, length).groupBy(F.col("text_key").alias("__key")).agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("__runs"))
-    joined = keyed.join(runs, "__key", "left").drop("__key")
+    runs = repeated_windows(texts, length).select(F.col("text_key").alias("__key"), F.col("runs").alias("__runs"))
+    joined = keyed.join(small_side(runs, F.size("__runs") * 24 + 32), "__key", "left").drop("__key")
     kept = [f for f in joined.schema if f.name.lower() not in ("removed", "kept", "__runs")]
     names = [f.name for f in kept]
 
