@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from melodex.llm.bytes import SPACED, Words, mixed, sequence_hashes, slices
 from melodex.llm.components import connected_components
-from melodex.llm.tables import SMALL_BYTES, Scratch, small_side
+from melodex.llm.tables import SMALL_BYTES, Scratch
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -172,12 +172,12 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     scratch.remove("read")
     postings = prefixes.select(F.explode("shingles").alias("shingle"), "node", "n", "demand")
     met = scratch.write("met", postings.groupBy("shingle").count().where("count > 1").select("shingle"))
-    shared = scratch.write("shared", postings.join(small_side(met, 16), "shingle"))
+    shared = scratch.write("shared", postings.join(met, "shingle"))
     scratch.remove("prefixes", "met")
     # a partner has 0.8 times as many shingles at least, and so a demand of its own
     nodes = shared.groupBy("node").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(f"met >= least({LEAST_DEMAND}, ceil(0.64 * n))")
     nodes = scratch.write("nodes", nodes.select("node"))
-    shared = scratch.write("candidates", shared.join(small_side(nodes, 16), "node"))
+    shared = scratch.write("candidates", shared.join(nodes, "node"))
     contents = scratch.write("contents", _contents(rows, nodes))
     scratch.remove("shared", "nodes")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from melodex.llm.bytes import prefix_sums, slices, span_hashes, text_bytes
 from melodex.llm.columns import lists
-from melodex.llm.tables import Scratch, small_side
+from melodex.llm.tables import Scratch
 
 LENGTH = 400
 ANCHOR_BYTES = 32
@@ -99,9 +99,9 @@ def _judge(rows: DataFrame, scratch: Scratch, step: str) -> tuple[DataFrame, Dat
     contents = scratch.write(f"{step}-contents", rows.groupBy("whole").agg(
         F.sum("n").alias("n"), F.min(F.struct("text_key", "anchor", "low", "high", "core")).alias("one")))
     again = scratch.write(f"{step}-again", contents.where("n > 1").select("whole"))
-    repeated = scratch.write(f"{step}-repeated", rows.where("n = 1").join(small_side(again, 16), "whole").select("text_key", "low", "high").distinct())
+    repeated = scratch.write(f"{step}-repeated", rows.where("n = 1").join(again, "whole").select("text_key", "low", "high").distinct())
     cores = scratch.write(f"{step}-cores", contents.groupBy(F.col("one.core").alias("core")).agg(F.count("*").alias("contents")).where("contents > 1").select("core"))
-    open_ones = scratch.write(f"{step}-open", contents.select("one.*", "n").join(small_side(cores, 16), "core", "left_semi"))
+    open_ones = scratch.write(f"{step}-open", contents.select("one.*", "n").join(cores, "core", "left_semi"))
     scratch.remove(step, f"{step}-contents", f"{step}-again", f"{step}-cores")
     return repeated, open_ones
 
@@ -110,7 +110,7 @@ def _with_bytes(open_ones: DataFrame, source: DataFrame, keys: list[str], length
     """Add each row's bytes; `source` has them from `start` on, a row for each value of `keys`."""
     rest = [c for c in ("anchor", "low", "high", "n") if c not in keys]
     wanted = scratch.write(f"{step}-wanted", open_ones.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias("wanted")))
-    rows = source.join(small_side(wanted, F.size("wanted") * 32 + 32), keys).select(*keys, "start", "bytes", F.explode("wanted").alias("one")).select(*keys, "start", "bytes", "one.*")
+    rows = source.join(wanted, keys).select(*keys, "start", "bytes", F.explode("wanted").alias("one")).select(*keys, "start", "bytes", "one.*")
     return rows.select("text_key", "anchor", "low", "high", "n", F.col("low").alias("start"),
                        F.expr(f"substring(bytes, cast(low - start + 1 as int), cast(high - low + {length} as int))").alias("bytes"))
 
@@ -141,7 +141,7 @@ def remove_repeats(docs: DataFrame, *, text_column: str = "text", length: int =
     keyed = docs.withColumn("__key", F.xxhash64(F.coalesce(text_column, F.lit(""))))
     texts = keyed.select(F.col("__key").alias("text_key"), F.col(text_column).alias("text"))
     runs = repeated_windows(texts, length).select(F.col("text_key").alias("__key"), F.col("runs").alias("__runs"))
-    joined = keyed.join(small_side(runs, F.size("__runs") * 24 + 32), "__key", "left").drop("__key")
+    joined = keyed.join(runs, "__key", "left").drop("__key")
     kept = [f for f in joined.schema if f.name.lower() not in ("removed", "kept", "__runs")]
     names = [f.name for f in kept]
 
