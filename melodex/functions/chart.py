@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from melodex.functions.text import is_blank
 
 # Signed decimal integer, as a date's year or month field must be.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Decimal number: digits with an optional fraction, or a bare fraction,
 # then an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 GLOBAL_COUNTRY = "GLOBAL"
 

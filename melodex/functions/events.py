@@ -19,8 +19,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_payload(value: Column | str) -> Column:
-    """The UTF-8 JSON payload as a VARIANT, or null when it does not parse."""
-    return F.try_parse_json(_col(value).cast("string"))
+    """The UTF-8 JSON payload as a VARIANT, or null when it does not parse.
+
+    The parser ignores what follows a complete value, so the payload is
+    parsed as a field with another one after it, which then goes missing.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), _col(value).cast("string"), F.lit(',"end":1}')))
+    whole = F.transform(F.array(wrapped), lambda w: F.when(
+        F.try_variant_get(w, "$.end", "int") == 1, F.try_variant_get(w, "$.value", "variant")))
+    return whole[0]
 
 
 def is_object(payload: Column, value: Column | str) -> Column:

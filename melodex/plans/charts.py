@@ -97,11 +97,12 @@ def exact_mean(c: str) -> F.Column:
     A double converts to decimal through its shortest text form, so scores
     read from decimal text are summed exactly and the mean is the double
     nearest the true mean; half-way means such as 0.5808125 then round the
-    right way when formatted. If some value does not fit the decimal type,
-    the plain double mean is used instead.
+    right way when formatted. If some value does not fit the decimal type
+    unchanged, or their sum doesn't, the plain double mean is used instead.
     """
     dec = F.col(c).try_cast("decimal(38,18)")
-    return F.when(F.count(dec) == F.count(c), F.avg(dec).cast("double")).otherwise(F.avg(c))
+    unchanged = F.count(F.when(dec.cast("double") == F.col(c), 1)) == F.count(c)
+    return F.coalesce(F.when(unchanged, F.try_avg(dec).cast("double")), F.avg(c))
 
 
 def monthly_stats(clean: DataFrame) -> DataFrame:

@@ -149,7 +149,8 @@ def create_history_table(spark: SparkSession, table: str = "music.listening_hist
     namespace = table.rsplit(".", 1)[0] if "." in table else None
     if namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    new = not spark.catalog.tableExists(table)
     spark.sql(history_table_ddl(table, location))
-    if location and path_exists(spark, location):
+    if new and location and path_exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table).select(*HISTORY_NAMES)

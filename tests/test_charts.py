@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from melodex.functions import chart
 from melodex.plans import charts
 from tests.oracle import assert_same_rows, duck
 
@@ -175,3 +176,16 @@ def test_title_streaks_edge(spark):
     r = charts.title_streaks(clean).first()
     assert (r.chart_days, r.longest_streak, str(r.streak_start), str(r.streak_end)) == \
         (6, 3, "2024-01-01", "2024-01-03")
+
+
+def test_fields_that_end_in_a_line_break_are_no_numbers(spark):
+    # values made up for the test
+    rows = spark.createDataFrame([("0.5\r", "2024-1\r"), ("0.5\n", "2024-1\n"), ("0.5", "2024-10")], "score string, date string")
+    got = rows.select(chart.finite_or_null("score"), chart.month_of("date")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (0.5, 10)]
+
+
+def test_means_of_tiny_and_huge_scores(spark):
+    rows = spark.createDataFrame([("a", 3e-20), ("b", 9e19), ("b", 9e19)], "k string, score double")
+    got = dict(map(tuple, rows.groupBy("k").agg(charts.exact_mean("score")).collect()))
+    assert got == {"a": 3e-20, "b": 9e19}

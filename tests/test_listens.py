@@ -10,6 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from melodex.functions import events
 from melodex.plans import listens
 from melodex.schemas import HISTORY_SCHEMA
 from tests.oracle import assert_same_rows, duck
@@ -195,3 +196,11 @@ def test_synthetic_stream_equals_table(spark, sf001, scratch):
     got = spark.table("synthetic_listens").where(F.col("seq") < 600)
     want = listens.synthesize(cat, n=600, seed=5)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_text_after_the_object_makes_a_payload_invalid(spark):
+    # payloads made up for the test
+    good = '{"id": 5, "name": "n", "song": "s", "time": "2026-03-05 10:05"}'
+    rows = spark.createDataFrame([(good + " ",), (good + " oops",), (good + good,), (good[:-1],)], "value string")
+    got = rows.select(events.int_field(events.parse_payload("value"), "id").alias("id")).collect()
+    assert [r.id for r in got] == [5, None, None, None]

@@ -97,10 +97,20 @@ def test_history_table_create_is_idempotent(spark, sf0001, scratch):
 def test_console_debug_prints_batches(spark, sf0001, scratch, capfd):
     msgs = ingest.stream_table(spark, sf0001, "listen_messages")
     q = ingest.console_debug(msgs, read_table(spark, sf0001, "song_catalog"), os.path.join(scratch, "ck"),
-                             num_rows=3, available_now=True)
+                             available_now=True)
     q.awaitTermination()
     out = capfd.readouterr().out
-    assert "Batch: 0" in out and "only showing top 3 rows" in out
+    assert "Batch: 0" in out
+    assert out.count(" | ") // (len(listens.run_enrich_listens(spark, sf0001).columns) - 1) > listens.run_enrich_listens(spark, sf0001).count()
+
+
+def test_table_stored_as_a_folder_is_streamed(spark, sf0001, scratch):
+    messages = read_table(spark, sf0001, "listen_messages")
+    messages.repartition(3).write.parquet(os.path.join(scratch, "listen_messages.parquet"))
+    seen = []
+    stream = ingest.stream_table(spark, scratch, "listen_messages").writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+    stream.option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(seen) == messages.count()
 
 
 def test_compaction_keeps_the_rows(spark, sf001):
