@@ -176,12 +176,13 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     scratch.remove("prefixes", "met")
     # a partner has 0.8 times as many shingles at least, and so a demand of its own
     nodes = shared.groupBy("node").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(f"met >= least({LEAST_DEMAND}, ceil(0.64 * n))")
-    nodes = scratch.write("nodes", nodes.select("node"))
-    shared = scratch.write("candidates", shared.join(nodes, "node"))
-    contents = scratch.write("contents", _contents(rows, nodes))
+    nodes = scratch.write("nodes", nodes.select("node", "met"))
+    shared = scratch.write("candidates", shared.join(nodes, "node").withColumn("alone", F.expr(f"n - ceil({PERCENT} * n / 100) + demand - met")).drop("met"))
+    contents = scratch.write("contents", _contents(rows, nodes.select("node")))
     scratch.remove("shared", "nodes")
 
-    first = shared.groupBy("shingle").agg(F.min("node").alias("first"))
+    # the set with the fewest shingles of its own is the likeliest to be similar to the others
+    first = shared.groupBy("shingle").agg(F.min(F.struct("alone", "node"))["node"].alias("first"))
     stars = (shared.join(first, "shingle").where("node != first").groupBy("node", "first").count()
              .groupBy("node").agg(F.max(F.struct("count", "first"))["first"].alias("b")))
     links = scratch.write("stars", _similar(stars.select(F.col("node").alias("a"), "b"), contents))
