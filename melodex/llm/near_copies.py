@@ -177,7 +177,9 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     # a partner has 0.8 times as many shingles at least, and so a demand of its own
     nodes = shared.groupBy("node").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(f"met >= least({LEAST_DEMAND}, ceil(0.64 * n))")
     nodes = scratch.write("nodes", nodes.select("node", "met"))
-    shared = scratch.write("candidates", shared.join(nodes, "node").withColumn("alone", F.expr(f"n - ceil({PERCENT} * n / 100) + demand - met")).drop("met"))
+    shared = scratch.write("candidates", shared.join(nodes, "node")
+                           .withColumn("rest", F.expr(f"ceil({PERCENT} * n / 100) - demand"))
+                           .withColumn("alone", F.expr("n - rest - met")).drop("met", "demand"))
     contents = scratch.write("contents", _contents(rows, nodes.select("node")))
     scratch.remove("shared", "nodes")
 
@@ -193,12 +195,14 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     main = (shared.groupBy("shingle", "component").count().groupBy("shingle")
             .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components")).where("components > 1"))
     split = shared.join(main.drop("components"), "shingle")
-    one = split.where("component != main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "demand", "component")))
+    one = split.where("component != main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "rest", "component")))
     pairs = (split.join(one, "shingle")
              .where("component != component_a and (component = main or node < node_a)")
              .where(f"100 * least(n, n_a) >= {PERCENT} * greatest(n, n_a)")
              .groupBy(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
-             .agg(F.count("*").alias("met"), F.min(F.least("demand", "demand_a")).alias("demand")).where("met >= demand"))
+             .agg(F.count("*").alias("met"), F.max(F.greatest("rest", "rest_a")).alias("rest"), F.max(F.expr("n + n_a")).alias("n"))
+             # the prefix that ends first has all its common shingles in the other, and only its rest can add to them
+             .where(f"{100 + PERCENT} * (met + rest) >= {PERCENT} * n"))
     links = scratch.write("links", links.union(_similar(pairs.select("a", "b"), contents)))
     scratch.remove("joined", "contents", "stars")
 
