@@ -281,6 +281,19 @@ def run_chart_top_titles_per_country(spark: SparkSession, tables_dir: str) -> Da
     return top_titles_per_country(clean_rows(_raw(spark, tables_dir, *_CORE)))
 
 
+def country_overlap(rows: DataFrame) -> DataFrame:
+    """Per month, how many titles each two countries share: year, month, country_a, country_b, shared_titles."""
+    titles = rows.select("year", "month", "title", "country").distinct()
+    other = titles.withColumnRenamed("country", "country_b")
+    return (titles.withColumnRenamed("country", "country_a").join(other, ["year", "month", "title"])
+            .where("country_a < country_b").groupBy("year", "month", "country_a", "country_b")
+            .agg(F.count("*").alias("shared_titles")))
+
+
+def run_chart_country_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_overlap(clean_rows(_raw(spark, tables_dir, *_CORE)))
+
+
 def run_chart_title_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_streaks(clean_rows(_raw(spark, tables_dir, *_CORE)))
 
@@ -326,6 +339,13 @@ SELECT country, year, month, count(*) AS rows, count(DISTINCT title) AS titles
 FROM ({CLEAN_ROWS_SQL}) GROUP BY country, year, month
 """
 
+COUNTRY_OVERLAP_SQL = f"""
+WITH t AS (SELECT DISTINCT year, month, title, country FROM ({CLEAN_ROWS_SQL}))
+SELECT a.year, a.month, a.country AS country_a, b.country AS country_b, count(*) AS shared_titles
+FROM t a JOIN t b ON a.year = b.year AND a.month = b.month AND a.title = b.title AND a.country < b.country
+GROUP BY a.year, a.month, a.country, b.country
+"""
+
 TOP_TITLES_PER_COUNTRY_SQL = f"""
 SELECT country, rank, title, rows FROM (
   SELECT country, title, rows,

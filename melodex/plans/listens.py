@@ -9,7 +9,7 @@ message's song exactly. Candidates are merged into the history by key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from melodex.functions.events import (date_of, encode_listen, hour_of, int_field, is_object,
@@ -204,6 +204,22 @@ def arrival_minutes(messages: DataFrame, clock: int = 24) -> DataFrame:
     return messages.select("seq", minute_text("arrived_at", clock).alias("minute_text"))
 
 
+def song_transitions(history: DataFrame) -> DataFrame:
+    """How often song B directly follows song A in a listener's history: name, song, next_song, transitions.
+
+    Rows are ordered within each day, and each day's last song is followed by
+    the next day's first, so a busy listener is never sorted in one task.
+    """
+    rows = history.where("song IS NOT NULL").select("name", "date", "hour", "time", "song")
+    in_day = Window.partitionBy("name", "date").orderBy("hour", "time")
+    within = rows.select("name", "song", F.lead("song").over(in_day).alias("next_song"))
+    at = F.struct("hour", "time")
+    days = rows.groupBy("name", "date").agg(F.min_by("song", at).alias("first"), F.max_by("song", at).alias("song"))
+    across = days.select("name", "song", F.lead("first").over(Window.partitionBy("name").orderBy("date")).alias("next_song"))
+    return (within.union(across).where("next_song IS NOT NULL")
+            .groupBy("name", "song", "next_song").agg(F.count("*").alias("transitions")))
+
+
 def history_events(history: DataFrame) -> DataFrame:
     """One JSON listen message (id, name, song, time) per history row."""
     return history.select(encode_listen("id", "name", "song", "time").alias("value"))
@@ -316,6 +332,10 @@ def run_overwritten_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overwritten(_stored(spark, tables_dir), cands)
 
 
+def run_listener_song_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return song_transitions(run_merged_history(spark, tables_dir))
+
+
 def run_late_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late(decode(_messages(spark, tables_dir)))
 
@@ -423,6 +443,14 @@ ranked AS (
 SELECT {_HISTORY_COLUMNS_SQL} FROM ranked WHERE rn = 1
 """
 
+LISTENER_SONG_TRANSITIONS_SQL = f"""
+SELECT name, song, next_song, count(*) AS transitions FROM (
+  SELECT name, song, lead(song) OVER (PARTITION BY name ORDER BY date NULLS FIRST, hour NULLS FIRST, time NULLS FIRST)
+           AS next_song
+  FROM ({MERGED_HISTORY_SQL}) WHERE song IS NOT NULL)
+WHERE next_song IS NOT NULL GROUP BY name, song, next_song
+"""
+
 OVERWRITTEN_LISTENS_SQL = "WITH " + _CANDIDATES_CTE + """,
 competitors AS (
   SELECT name, date, hour, time FROM cand
