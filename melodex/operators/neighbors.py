@@ -70,7 +70,7 @@ def _searcher(ref_b, k: int, mode: str, exclude_self: bool, feature_cols: list[s
                     d2 = np.zeros((hi - lo, len(ref_ids)))
                     for j in range(q.shape[1]):
                         d2 += (q[lo:hi, j, None] - ref[None, :, j]) ** 2
-                    scores = d2
+                    scores = np.sqrt(d2)  # ranked as reported, so that equal distances are ties
                 else:
                     scores = -(q[lo:hi] @ ref.T)
                 if exclude_self:
@@ -88,7 +88,7 @@ def _searcher(ref_b, k: int, mode: str, exclude_self: bool, feature_cols: list[s
                     out_q.append(np.full(len(idx), q_ids[lo + row], dtype=np.int64))
                     out_r.append(np.arange(1, len(idx) + 1, dtype=np.int32))
                     out_i.append(ref_ids[idx])
-                    out_s.append(np.sqrt(best) if mode == "distance" else -best)
+                    out_s.append(best if mode == "distance" else -best)
             if out_q:
                 yield pd.DataFrame({"query_id": np.concatenate(out_q), "rank": np.concatenate(out_r),
                                     "item_id": np.concatenate(out_i), "score": np.concatenate(out_s)})
