@@ -16,13 +16,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from melodex.llm.bytes import SPACED, Words, mixed, sequence_hashes, slices
 from melodex.llm.components import connected_components
-from melodex.llm.tables import SMALL_BYTES, Scratch
+from melodex.llm.tables import Scratch, small_side
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -45,7 +46,7 @@ def _sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _name(shingles: np.ndarray) -> int:
     """A signed 64-bit name of a set; equal sets have equal names."""
-    return int(mixed(np.array([np.bitwise_xor.reduce(mixed(shingles)) + np.add.reduce(shingles)], np.uint64)).view(np.int64)[0])
+    return int(mixed(np.bitwise_xor.reduce(mixed(shingles), keepdims=True) + np.add.reduce(shingles, keepdims=True)).view(np.int64)[0])
 
 
 def _read_sets(rows: DataFrame) -> DataFrame:
@@ -122,37 +123,39 @@ def _prefixes(rows: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def _contents(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole sets of some nodes: node, shingles (64-bit integers in ascending order)."""
-    small = nodes.count() * 8 <= SMALL_BYTES
-    wanted = rows.sparkSession.sparkContext.broadcast(np.sort(nodes.toPandas()["node"].to_numpy(np.int64)) if small else None)
+    """A compressed text for each of some sets: node, packed. Text takes a fraction of the room that its shingles do."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        pack, seen = zstandard.ZstdCompressor().compress, set()
         for batch in slices(batches, "text", 1 << 22):
-            found = {_name(s): s for s in _sets(batch.column("text")) if len(s)}
-            if wanted.value is not None:
-                found = {k: found[k] for k in np.intersect1d(np.fromiter(found, np.int64, len(found)), wanted.value).tolist() if k not in seen}
-                seen.update(found)  # at most the nodes wanted
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())], ["node", "shingles"])
+            found = {_name(s): text for s, text in zip(_sets(batch.column("text")), batch.column("text"), strict=True) if len(s)}
+            found = {node: text for node, text in found.items() if node not in seen}
+            if len(seen) < 1_000_000:  # saves sending copies; those that remain are dropped later
+                seen.update(found)
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([pack(t.as_buffer()) for t in found.values()], pa.binary())], ["node", "packed"])
 
-    found = rows.select("text").mapInArrow(read, "node long, shingles binary")
-    return (found if small else found.join(nodes, "node", "left_semi")).dropDuplicates(["node"])
+    found = rows.select("text").mapInArrow(read, "node long, packed binary")
+    return found.join(small_side(nodes, 16), "node", "left_semi").dropDuplicates(["node"])
 
 
 def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        unpack = zstandard.ZstdDecompressor().decompress
+        last, other = None, np.zeros(0, np.uint64)
+        for batch in slices(batches, "one", 1 << 20):
             keep = []
-            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                one, other = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+            ones = _sets(pa.array([unpack(t.as_buffer()) for t in batch.column("one")], pa.binary()))
+            for one, b, text in zip(ones, batch.column("b").to_pylist(), batch.column("other"), strict=True):
+                if b != last:  # the pairs of a set that many are compared with come one after the other
+                    last, other = b, next(_sets(pa.array([unpack(text.as_buffer())], pa.binary())))
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(100 * both >= PERCENT * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sides = pairs.join(contents.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-    sides = sides.join(contents.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+    sides = pairs.join(contents.select(F.col("node").alias("a"), F.col("packed").alias("one")), "a")
+    sides = sides.join(contents.select(F.col("node").alias("b"), F.col("packed").alias("other")), "b")
     return sides.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
