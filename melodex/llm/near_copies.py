@@ -159,6 +159,34 @@ def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return sides.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _open_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets from different groups that may be similar; shared: shingle, node, n, rest, alone, group.
+
+    The set of the smaller group looks for partners. If it must share k of its m shingles with any of them, one of
+    its m - k + 1 rarest is among those, so only these are looked up.
+    """
+    enough = f"{PERCENT} * (n + least_n) / {100 + PERCENT}"
+    main = (shared.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
+            .groupBy("shingle").agg(F.max("group").alias("main"), F.count("*").alias("groups"), F.sum("count").alias("sets"),
+                                    F.min("least_n").alias("least_n"), F.max("most_rest").alias("most_rest"))
+            .where("groups > 1").drop("groups"))
+    split = (shared.join(main, "shingle")
+             .withColumn("least_n", F.expr(f"greatest(least_n, ceil({PERCENT} * n / 100))")).withColumn("most_rest", F.greatest("rest", "most_rest"))
+             .where(f"n - rest - alone + most_rest >= {enough}"))
+    own = Window.partitionBy("node")
+    one = (split.where("group != main")
+           .withColumn("least_n", F.min("least_n").over(own)).withColumn("most_rest", F.max("most_rest").over(own))
+           .withColumn("skipped", F.expr(f"greatest(cast(ceil({enough}) as long) - most_rest, 1) - 1"))
+           .withColumn("met", F.count("*").over(own)).withColumn("number", F.row_number().over(own.orderBy("sets", "shingle")))
+           .where("number <= met - skipped")
+           .select("shingle", "skipped", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "rest", "group"))))
+    # the prefix that ends first has all its common shingles in the other, and only its rest can add to them
+    return (split.join(one, "shingle").where("group_a < group").where(f"100 * least(n, n_a) >= {PERCENT} * greatest(n, n_a)")
+            .groupBy(F.col("node_a").alias("a"), F.col("node").alias("b"))
+            .agg(F.count("*").alias("met"), F.max(F.expr("skipped + greatest(rest, rest_a)")).alias("rest"), F.max(F.expr("n + n_a")).alias("n"))
+            .where(f"{100 + PERCENT} * (met + rest) >= {PERCENT} * n").select("a", "b"))
+
+
 def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Give each document the smallest id among all that it is linked with, directly or through others.
 
@@ -192,21 +220,12 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
              .groupBy("node").agg(F.max(F.struct("count", "first"))["first"].alias("b")))
     links = scratch.write("stars", _similar(stars.select(F.col("node").alias("a"), "b"), contents))
     joined = connected_components(links)
-    shared = scratch.write("joined", shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    sizes = joined.groupBy("component").agg(F.count("*").alias("size"))
+    shared = scratch.write("joined", shared.join(joined.join(sizes, "component"), "node", "left")
+                           .withColumn("group", F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "node").alias("component")))
+                           .drop("size", "component"))
     scratch.remove("candidates")
-    # a shingle's main component is paired only with the sets outside of it
-    main = (shared.groupBy("shingle", "component").count().groupBy("shingle")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components")).where("components > 1"))
-    split = shared.join(main.drop("components"), "shingle")
-    one = split.where("component != main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "rest", "component")))
-    pairs = (split.join(one, "shingle")
-             .where("component != component_a and (component = main or node < node_a)")
-             .where(f"100 * least(n, n_a) >= {PERCENT} * greatest(n, n_a)")
-             .groupBy(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
-             .agg(F.count("*").alias("met"), F.max(F.greatest("rest", "rest_a")).alias("rest"), F.max(F.expr("n + n_a")).alias("n"))
-             # the prefix that ends first has all its common shingles in the other, and only its rest can add to them
-             .where(f"{100 + PERCENT} * (met + rest) >= {PERCENT} * n"))
-    links = scratch.write("links", links.union(_similar(pairs.select("a", "b"), contents)))
+    links = scratch.write("links", links.union(_similar(_open_pairs(shared), contents)))
     scratch.remove("joined", "contents", "stars")
 
     grouped = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
