@@ -73,21 +73,21 @@ class PartialSums:
         self.snapshot_every = snapshot_every
         self.log: SnapshotLog | None = None
 
+    def _open(self, schema: StructType) -> SnapshotLog:
+        if self.log is None:
+            self.log = SnapshotLog(self.spark, self.root, schema,
+                                   lambda logged: self.merge(logged.drop("batch_id")), self.snapshot_every)
+        return self.log
+
     def writer(self, partial):
         def process(batch: DataFrame, batch_id: int) -> None:
             rows = partial(batch)
-            if self.log is None:
-                self.log = SnapshotLog(self.spark, self.root, rows.schema,
-                                       lambda logged: self.merge(logged.drop("batch_id")),
-                                       self.snapshot_every)
-            self.log.write(rows, batch_id)
+            self._open(rows.schema).write(rows, batch_id)
         return process
 
     def read(self, empty_partials: DataFrame) -> DataFrame:
-        """The result; ``empty_partials`` gives the schema before the first batch."""
-        if self.log is None:
-            return self.finish(self.merge(empty_partials))
-        return self.finish(self.log.read())
+        """The result so far, also of earlier runs; ``empty_partials`` gives the schema of the logged rows."""
+        return self.finish(self._open(empty_partials.schema).read())
 
 
 # -- running word counts ---------------------------------------------------------

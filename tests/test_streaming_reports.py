@@ -85,3 +85,16 @@ def test_snapshots_keep_results_over_many_batches(spark, sf0001, scratch):
     assert os.path.isdir(os.path.join(scratch, "counts_snapshots", "upto=6"))
     want = text.word_count(lines)
     assert _sorted(sink.read(want).select("word", "count")) == _sorted(want)
+
+
+def test_partial_sums_are_read_by_a_later_run(spark, sf0001, scratch):
+    messages = read_table(spark, sf0001, "listen_messages").select("seq", "arrived_at", "value")
+    none = reports.first_arrivals_partial(messages.limit(0))
+    root = os.path.join(scratch, "firsts")
+
+    def sink():
+        return reports.PartialSums(spark, root, reports.merge_first_arrivals, reports.finish_first_arrivals)
+
+    assert sink().read(none).count() == 0
+    sink().writer(reports.first_arrivals_partial)(messages, 0)
+    assert _sorted(sink().read(none)) == _sorted(reports.distinct_messages(messages))
