@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BLANKS = r" \t\n\u000B\f\r"
+_BLANKS = r" \t\n\u000B\u000C\r"
 
 # rule: (condition for good, condition for bad); neither is an abstention
 RULES = {

@@ -20,8 +20,8 @@ def brute(text):
 def test_counts_equal_plain_ones(spark):
     rng = random.Random(8)
     # texts made up for the test
-    parts = ["a", "b", " ", "  ", "\n", "\t", "é#", "a b a b", "\r\n", "x|<", " ", "🙂", "\x0b"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(300)] + [None, "", " \n", "one two", "z " * 3000 + "end"]
+    parts = ["a", "b", " ", "  ", "\n", "\t", "é#", "a b a b", "\r\n", "x|<", " ", "🙂", "\x0b", "f", "\f"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(300)] + [None, "", " \n", "of of of of", "f f x", "\ff x\f", "one two", "z " * 3000 + "end"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in measure(frame).collect()}
     for k, text in enumerate(texts[:-1]):
