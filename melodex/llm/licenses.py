@@ -1,7 +1,7 @@
 """Scan documents for licence notices with ordered signature rules.
 
-A signature is a regular expression over a document's words in lower case. Only signatures whose keyword the
-document holds are tried, and documents without any word of licensing try none. Where detections overlap,
+A signature is a regular expression over a document's words in lower case. Only signatures of which the document
+holds a keyword are tried, and documents without the word licence or the keyword of a wording try none. Where detections overlap,
 one that lies within a detection of the same or a higher priority is dropped, so `licensed under the apache
 license version 2 0` is one notice, not three.
 """
@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 """Phrases that always count, and their labels."""
 
-TOPIC = "licen[sc]|copyright|copyleft|spdx|public domain|creative commons"
-
-# label: (keyword, pattern of the name as words, identifier as words)
+# label: (keywords, one of which is in each match, pattern of the name as words, identifier as words)
 NAMES = {
     "mit": ("mit", "mit(?: x11)?", "mit"),
     "apache": ("apache", "apache(?: software)?", "apache 2 0"),
     "gpl": ("general public", "(?:gnu )?general public", "gpl [23] 0(?: only| or later)?"),
-    "lgpl": ("lesser", "(?:gnu )?(?:lesser|library)(?: general)? public", "lgpl [23] [01](?: only| or later)?"),
+    "lgpl": ("lesser|library", "(?:gnu )?(?:lesser|library)(?: general)? public", "lgpl [23] [01](?: only| or later)?"),
     "agpl": ("affero", "(?:gnu )?affero(?: general)? public", "agpl 3 0(?: only| or later)?"),
     "fdl": ("free documentation", "(?:gnu )?free documentation", "gfdl 1 [123](?: only| or later)?"),
     "bsd": ("bsd", "(?:new |modified |simplified |revised |original )?(?:[0234] clause )?bsd(?: [0234] clause)?", "(?:0bsd|bsd [234] clause(?: clear)?)"),
@@ -42,7 +40,7 @@ NAMES = {
     "cc-by-nc": ("commercial", "(?:creative commons )?attribution non ?commercial", "cc by nc [1234] [05]"),
     "cc-by-nd": ("deriv", "(?:creative commons )?attribution no ?deriv[^ ]*", "cc by nd [1234] [05]"),
     "cc-by": ("attribution", "(?:creative commons )?attribution", "cc by [1234] [05]"),
-    "cc0": ("cc0", "(?:creative commons )?(?:cc0|zero)(?: universal)?", "cc0 1 0"),
+    "cc0": ("cc0|creative commons zero", "(?:(?:creative commons )?cc0|creative commons zero)(?: universal)?", "cc0 1 0"),
     "eupl": ("european union", "european union public", "eupl 1 [012]"),
     "osl": ("open software", "open software", "osl [123] [01]"),
     "afl": ("academic free", "academic free", "afl [123] [012]"),
@@ -86,10 +84,13 @@ WORDINGS = [
     ("cc", "creative commons", 1, 0.6, "creative commons licen[sc]e"),
 ]
 
+TOPIC = "|".join([LICENCE, *sorted({keyword for _, keyword, *_ in WORDINGS})])
+"""What every match holds: each of FORMS and BASE has the word licence, each of WORDINGS its keyword."""
+
 
 @cache
 def signatures() -> list[tuple[str, str, int, float, str]]:
-    """All rules, in order of priority: label, keyword, priority, confidence and pattern."""
+    """All rules, in order of priority: label, keywords, priority, confidence and pattern."""
     rules = [(label, keyword, priority, confidence, pattern) for label, keyword, priority, confidence, pattern in WORDINGS]
     for label, (keyword, name, identifier) in NAMES.items():
         for priority, confidence, form in FORMS:
@@ -115,7 +116,7 @@ def _places_of_base() -> Column:
 
 
 # where a match begins and ends follows from the lengths of the texts between matches and of the matches
-_SPANS = """flatten(transform(filter(rules, r -> contains(words, r.keyword)), r -> element_at(transform(
+_SPANS = """flatten(transform(filter(rules, r -> exists(r.keywords, k -> contains(words, k))), r -> element_at(transform(
     array(struct(regexp_extract_all(words, r.pattern, 0) as found, split(words, r.pattern, -1) as parts)),
     m -> aggregate(slice(sequence(0, size(m.found)), 2, size(m.found)),
         struct(0L as at, cast(array() as array<struct<begin:bigint,less_end:bigint,less_priority:int,label:string,confidence:double>>) as spans),
@@ -145,7 +146,8 @@ def scan(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     own = [F.col(c).alias(f"own_{k}") for k, c in enumerate(kept)]
     read = docs.select(*own, words.alias("words"))
     count = F.when(F.col("words") == "", 0).otherwise(F.char_length("words") - F.char_length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
-    rules = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(("label", "keyword", "priority", "confidence", "pattern"), rule, strict=True))) for rule in signatures()))
+    rules = F.array(*(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, keywords.split("|"))).alias("keywords"), F.lit(priority).alias("priority"),
+                               F.lit(confidence).alias("confidence"), F.lit(pattern).alias("pattern")) for label, keywords, priority, confidence, pattern in signatures()))
     on_topic = F.col("words").rlike(TOPIC)
     read = read.withColumn("n_words", count.cast("long")).withColumn("base", F.when(on_topic, _places_of_base()))
     read = read.withColumn("rules", F.when(on_topic, rules)).withColumn("spans", F.when(on_topic, F.expr(_SPANS))).withColumn("notices", F.when(on_topic, F.expr(_KEPT)))

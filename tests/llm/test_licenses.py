@@ -30,7 +30,11 @@ def test_notices(spark):
     texts = {
         "Licensed under the Apache License, Version 2.0 (the License)": (["apache"], 0.95),
         "SPDX-License-Identifier: LGPL-2.1-or-later": (["lgpl"], 1.0),
-        "Redistribution and use in source and binary forms, with or without modification, are permitted": ([], 0.0),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": (["bsd"], 0.9),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": (["mit"], 0.9),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": (["isc"], 0.85),
+        "GNU Library General Public License": (["gpl", "lgpl"], 0.7),
+        "Creative Commons Zero License": (["cc0"], 0.7),
         "License: Redistribution and use in source and binary forms, with or without modification, are permitted": (["bsd"], 0.9),
         "Creative Commons Attribution-ShareAlike License": (["cc-by-sa"], 0.7),
         "driving license needed": ([], 0.0),
