@@ -41,10 +41,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 FURNITURE = frozenset("""ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related
     reply replies respond share sharing shares sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
-"""Words in an element's class, id or role that mark it as no main text."""
+"""Words of which an element's class or id consists if it marks no main text."""
+PLACES = frozenset("area bar block bottom box buttons container icons left links list posts primary right secondary site slot top unit wrapper".split())
+"""Words that can stand beside those of FURNITURE."""
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 
 
+def _names_furniture(name: str) -> bool:
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & FURNITURE) and words <= FURNITURE | PLACES
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in SILENT and not (name == "header" and in_article):
         return True
@@ -52,7 +60,7 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value) or key == "role" and value in ROLES:
             return True
-        if key in ("class", "id") and name not in ("html", "body", "article", "main") and FURNITURE & set(re.split(r"[^a-z]+", value)):
+        if key in ("class", "id") and name not in HEADINGS | {"html", "body", "article", "main"} and any(map(_names_furniture, value.split())):
             return True
     return False
 
@@ -60,17 +68,51 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
 FURNISHING, PLAIN, ARTICLE = range(3)
 
 
+def _declared(lines: list[tuple[str, int]], marks: list[tuple[int, int, bool]], wrappers: set[int]) -> list[tuple[str, int]]:
+    """Lines with what holds for them, from the innermost mark of each. A mark comes after those around it."""
+    sizes = [0] * len(marks)
+    for text, mark in lines:
+        sizes[mark] += len(text)
+    for mark in range(len(marks) - 1, 0, -1):
+        sizes[marks[mark][0]] += sizes[mark]
+    believed = {k for k, (_, kind, _) in enumerate(marks) if kind == FURNISHING and not (k in wrappers and 2 * sizes[k] > sizes[0])}
+
+    def states() -> list[int]:
+        found = [PLAIN]
+        for k, (outer, kind, _) in enumerate(marks[1:], 1):
+            found.append(FURNISHING if k in believed or found[outer] == FURNISHING else ARTICLE if kind == ARTICLE else found[outer])
+        return found
+
+    found = states()
+    articles = [k for k, (_, kind, _) in enumerate(marks) if kind == ARTICLE and sizes[k]]
+    if articles and not any(found[k] == ARTICLE for k in articles):
+        outer = max(articles, key=lambda k: (sizes[k], -k))
+        rest = sizes[0] - sum(sizes[k] for k in believed if found[marks[k][0]] != FURNISHING)
+        if 2 * sizes[outer] > rest:  # a shorter one is a teaser beside the page's text
+            while outer:
+                believed.discard(outer)
+                outer = marks[outer][0]
+            found = states()
+    return [(text, found[mark]) for text, mark in lines]
+
+
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines, each with what its elements declare it to be."""
+    """The page's lines, each with what its elements declare it to be.
+
+    An element that declares itself no main text is believed unless it holds the page's only article, or is a
+    form or told by its attributes and holds most of the page's text.
+    """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    opened: list[tuple[str, int]] = []  # elements, each with the state outside of it
-    state, at = PLAIN, 0
+    marks: list[tuple[int, int, bool]] = [(0, PLAIN, False)]  # elements that declare something: the mark around, what, if in an article
+    wrappers: set[int] = set()  # marks of forms and of elements told by their attributes
+    opened: list[tuple[str, int]] = []  # elements, each with the mark outside of it
+    mark, at = 0, 0
 
     def end_line() -> None:
         text = _BLANKS.sub(" ", unescape("".join(parts))).strip()
         if text:
-            lines.append((text, state))
+            lines.append((text, mark))
         parts.clear()
 
     while True:
@@ -81,7 +123,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
-        furniture = not tag[1] and state != FURNISHING and _is_furniture(name, tag[3], state == ARTICLE)
+        furniture = not tag[1] and _is_furniture(name, tag[3], marks[mark][2])
         if name == "br":
             parts.append(" ")
         if name in INLINE and not furniture and not (tag[1] and any(name == n for n, _ in opened)):
@@ -90,21 +132,22 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         if tag[1]:
             depth = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == name), None)
             if depth is not None:
-                state = opened[depth][1]
+                mark = opened[depth][1]
                 del opened[depth:]
         elif name in RAW:
             close = re.compile(rf"</{re.escape(name)}(?=[\s/>]|\Z)[^>]*(?:>|\Z)", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif name not in VOID:
             if name == "p" and opened and opened[-1][0] == "p":  # a paragraph ends the one before it
-                state = opened.pop()[1]
-            opened.append((name, state))
-            if furniture:
-                state = FURNISHING
-            elif name in ("article", "main") and state == PLAIN:
-                state = ARTICLE
+                mark = opened.pop()[1]
+            opened.append((name, mark))
+            if furniture or name in ("article", "main"):
+                marks.append((mark, FURNISHING if furniture else ARTICLE, marks[mark][2] or not furniture))
+                mark = len(marks) - 1
+                if furniture and (name == "form" or name not in SILENT):
+                    wrappers.add(mark)
     end_line()
-    return lines
+    return _declared(lines, marks, wrappers)
 
 
 def _common(one: list[int], other: list[int]) -> set[int]:

@@ -31,6 +31,18 @@ def test_lines_that_neighbours_share_go(spark):
     assert got[300] == "Welcome\nStory 1\nText 1 of 1\nAll rights kept"
 
 
+def test_wrappers_and_headings_stay():
+    main = lambda html: [text for text, state in page_lines(html) if state == max(s for _, s in page_lines(html)) > 0]
+    body = "<p>The text of the page, which is longer than all else.</p>"
+    text = body[3:-4]
+    assert main(f'<article><div class="elementor-widget elementor-widget-text-editor">{body}</div><h2 id="related-work">Related</h2><h2 id="related">More</h2></article>') == [text, "Related", "More"]
+    assert main(f'<div class="with-sidebar"><div class="sidebar">Menu</div>{body}</div>') == [text]
+    assert main(f'<form id="aspnetForm"><nav>Menu</nav>{body}</form>') == [text]
+    assert main(f'<form><nav>Menu</nav><div>Top</div><article>{body}</article></form>') == [text]
+    assert main(f'<div class="widget"><article>{body}</article></div><p>End</p>') == [text]
+    assert main('<aside><article>Teaser</article></aside><p>The text of the page</p>') == ["The text of the page"]
+
+
 def test_longest_common_subsequence():
     rng = random.Random(7)
     for _ in range(500):
