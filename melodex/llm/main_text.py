@@ -4,7 +4,8 @@ A page is read as lines, one for each block of text. Pages of a host are put in
 and each page is compared with the neighbour whose path is more like its own: lines in their longest
 common subsequence are the site's furniture and go. The markup then has its say: lines in elements that
 declare themselves menus, headers, footers, adverts, forms or comments go too, and if a page declares an
-article, exactly that remains, even where a neighbour holds a copy of it.
+article, only lines of that remain. Where a neighbour holds most of the article's text too, it is a copy of the
+article, and its lines stay.
 
 Only hashes of lines travel to the comparison. The order of pages is found by a distributed sort, so a host
 may have any number of pages.
@@ -183,7 +184,8 @@ def _site(url: str | None) -> tuple[str, str]:
 
 
 def _line_hashes(lines: list[tuple[str, int]]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(text) >> 1 for text, _ in lines]
+    """Hashes that differ for an article's line and an equal one in the furniture."""
+    return [xxhash.xxh3_64_intdigest(text, seed=state) >> 1 for text, state in lines]
 
 
 def _read(pages: DataFrame) -> DataFrame:
@@ -240,8 +242,9 @@ def main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "
         for html, shared in zip(rows.column(html_column).to_pylist(), rows.column("__shared").to_pylist(), strict=True):
             lines, gone = page_lines(html or ""), set(shared or ())
             wanted = max((state for _, state in lines), default=PLAIN)
-            texts.append("\n".join(text for (text, state), line in zip(lines, _line_hashes(lines), strict=True)
-                                   if state == wanted != FURNISHING and (state == ARTICLE or line not in gone)))
+            main = [(text, line in gone) for (text, state), line in zip(lines, _line_hashes(lines), strict=True) if state == wanted != FURNISHING]
+            copied = wanted == ARTICLE and 2 * sum(len(text) for text, both in main if both) > sum(len(text) for text, _ in main)
+            texts.append("\n".join(text for text, both in main if copied or not both))
         return [pa.array(texts, pa.string())]
 
     return add_columns(keyed, html_column, "main_text string", extract).drop("__page", "__shared")

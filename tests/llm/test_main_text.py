@@ -31,6 +31,12 @@ def test_lines_that_neighbours_share_go(spark):
     assert got[300] == "Welcome\nStory 1\nText 1 of 1\nAll rights kept"
 
 
+def test_notices_within_articles_go(spark):
+    page = lambda k: f"<article><h1>Story {k}</h1><p>All of the text of story {k}, told at length.</p><p>Write to us.</p>{'<p>Thanks</p>' * (k == 4)}</article><footer>Thanks</footer>"
+    got = extract(spark, [(f"https://host.example/{k}", page(k)) for k in range(9)])
+    assert [got[k] for k in range(9)] == [f"Story {k}\nAll of the text of story {k}, told at length." + "\nThanks" * (k == 4) for k in range(9)]
+
+
 def test_wrappers_and_headings_stay():
     main = lambda html: [text for text, state in page_lines(html) if state == max(s for _, s in page_lines(html)) > 0]
     body = "<p>The text of the page, which is longer than all else.</p>"
