@@ -24,6 +24,8 @@ FOLD[65:91] += 32
 _codes = np.arange(256)
 SPACED = ~((_codes == 32) | ((_codes >= 9) & (_codes <= 13)))
 """Bytes of words that white space separates."""
+LETTERS = (_codes >= 128) | ((_codes >= 97) & (_codes <= 122))
+"""Bytes of words of (lower-case) letters and characters beyond ASCII."""
 ALNUM = (_codes >= 128) | ((_codes >= 48) & (_codes <= 57)) | ((_codes >= 97) & (_codes <= 122))
 """Bytes of words of (lower-case) letters, digits and characters beyond ASCII."""
 
@@ -81,18 +83,22 @@ def span_hashes(sums: np.ndarray, begin: np.ndarray | slice, end: np.ndarray | s
     return mixed((sums[end] - sums[begin]) * _power("down", _INVERSE, len(sums))[begin])
 
 
+def word_spans(column: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with A-Z in lower case, where each text begins, and where each word begins and ends."""
+    data, starts = text_bytes(column)
+    data = FOLD[data]
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = kinds[data]
+    cut = np.zeros(len(data) + 1, bool)  # between two texts no word goes on
+    cut[starts] = True
+    return data, starts, np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+
+
 class Words:
     """The words of several texts: `hashes`, `begin` and `end` in bytes, and `first`, each text's first word."""
 
     def __init__(self, column: pa.Array, kinds: np.ndarray):
-        data, self.starts = text_bytes(column)
-        data = FOLD[data]
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = kinds[data]
-        cut = np.zeros(len(data) + 1, bool)  # between two texts no word goes on
-        cut[self.starts] = True
-        self.begin = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-        self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+        data, self.starts, self.begin, self.end = word_spans(column, kinds)
         self.first = np.searchsorted(self.begin, self.starts)
         self.hashes = span_hashes(prefix_sums(data), self.begin, self.end)
 
