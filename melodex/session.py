@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,3 +63,16 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the work root."""
     return f"{work_root(spark)}/melodex/{job}/{uuid.uuid4().hex}"
+
+
+def stream_dir(spark: SparkSession, job: str, name: str | None = None) -> str:
+    """The folder of a streaming job's checkpoint, store and logs.
+
+    A named stream finds the same folder in every run, so it goes on where
+    an earlier run ended or broke off. Without a name the run starts anew.
+    """
+    if name is None:
+        return new_work_dir(spark, job)
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError("a stream's name may hold letters, digits, _ and - only")
+    return f"{work_root(spark)}/melodex/{job}/named/{name}"

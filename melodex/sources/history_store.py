@@ -1,93 +1,155 @@
 """The keyed listening history on files, and its SQL table.
 
-Parquet has no upsert, so the store keeps the stored history as a base
-snapshot and every micro-batch's candidates in a change log partitioned by
-batch and date. Readers see one row per key (name, date, hour, time): the
-candidate with the highest seq, then song_id, and the stored row only where
-no candidate exists. Replaying a batch rewrites its own folder, so replays
-change nothing. ``compact`` folds the log into a new snapshot.
+Parquet has no upsert, so the store appends every micro-batch's candidates
+to a change log and folds the log into a new snapshot now and then. A
+snapshot's folder names the last batch that it holds, and becomes visible
+as a whole when Spark marks it complete; readers take the newest complete
+snapshot and the batches after it. They see one row per key (name, date,
+hour, time): the candidate with the highest seq, then song_id, and the
+stored row only where no candidate exists.
+
+Snapshot and log are partitioned by ``day``, the calendar day that a row's
+``date`` names. ``date`` itself is text that clients write, so it stays
+data: an empty or endless one must not become a folder name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
 from melodex.operators.latest import latest_per_key
 from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, HISTORY_SCHEMA
 from melodex.sources.batch_log import BatchLog, path_exists
 
-CANDIDATE_SCHEMA = StructType(list(HISTORY_SCHEMA.fields) + [
-    StructField("seq", LongType(), True), StructField("song_id", LongType(), True)])
+DEFAULT_GRACE_SECONDS = 3600.0
+
+
+def calendar_day(date: Column | str) -> Column:
+    """The day of this century that ``yyyy-MM-dd`` text names; null for any other text, so days stay few."""
+    date = F.col(date) if isinstance(date, str) else date
+    return F.when(date.rlike("^20[0-9]{2}-[0-9]{2}-[0-9]{2}$"), date.try_cast("date"))
+
+
+def newest_per_key(versions: DataFrame) -> DataFrame:
+    """One row per key: the one with the highest seq, then song_id. Stored rows have neither, so any candidate wins."""
+    return latest_per_key(versions, HISTORY_KEY, [F.col("seq").desc_nulls_last(), F.col("song_id").desc_nulls_last()])
+
+
+def _stored_versions(stored: DataFrame, seq_type: DataType) -> DataFrame:
+    return stored.select(*HISTORY_NAMES, F.lit(None).cast(seq_type).alias("seq"), F.lit(None).cast("bigint").alias("song_id"))
 
 
 def merge_latest(stored: DataFrame, cands: DataFrame) -> DataFrame:
     """One row per key: the newest candidate, else the stored row."""
-    old = stored.select(*HISTORY_NAMES, F.lit(0).alias("_src"),
-                        F.lit(None).cast("bigint").alias("seq"),
-                        F.lit(None).cast("bigint").alias("song_id"))
-    new = cands.select(*HISTORY_NAMES, F.lit(1).alias("_src"), "seq", "song_id")
-    merged = latest_per_key(old.unionByName(new), HISTORY_KEY,
-                            [F.col("_src").desc(), F.col("seq").desc_nulls_last(),
-                             F.col("song_id").desc_nulls_last()])
-    return merged.select(*HISTORY_NAMES)
+    versions = _stored_versions(stored, cands.schema["seq"].dataType).unionByName(cands.select(*HISTORY_NAMES, "seq", "song_id"))
+    return newest_per_key(versions).select(*HISTORY_NAMES)
 
 
 class HistoryStore:
-    """A base snapshot plus a per-batch change log, read as the upserted history."""
+    """The upserted history: a snapshot and the change log of the batches after it.
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    ``base`` is a history to start from, read in place until the first
+    ``compact``. ``seq_type`` is the type of the messages' ``seq``. Batch
+    numbers go on rising as long as the ingest keeps its checkpoint, so a
+    store and a checkpoint belong together.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None, seq_type: DataType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self.log = BatchLog(spark, f"{self.root}/changes", CANDIDATE_SCHEMA, partition_by=["date"])
-
-    def create(self) -> None:
-        """Create the store's change log folder if it does not exist yet."""
-        if not path_exists(self.spark, self.log.root):
-            jvm = self.spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(self.log.root)
-            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+        self.seq_type = seq_type or LongType()
+        schema = StructType(list(HISTORY_SCHEMA.fields) + [
+            StructField("seq", self.seq_type, True), StructField("song_id", LongType(), True), StructField("day", DateType(), True)])
+        self.log = BatchLog(spark, f"{self.root}/changes", schema, partition_by=["day"])
+        self.snapshots = BatchLog(spark, f"{self.root}/snapshots", schema, partition_by=["day"], number="upto")
 
     def stored(self) -> DataFrame:
+        """The history that the store started from."""
         if self.base is None:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.base.select(*[F.col(n).cast(t) for n, t in HISTORY_COLUMNS])
 
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
         """Log one batch's candidates; readers pick each key's winner."""
-        self.log.write(cands, batch_id)
+        self.log.write(cands.withColumn("day", calendar_day("date")), batch_id)
 
-    def changes(self) -> DataFrame:
-        return self.log.read().drop("batch_id")
+    def _versions(self, upto: int | None = None) -> DataFrame:
+        """The rows of the newest snapshot and of the batches after it, up to ``upto``."""
+        folded = max(self.snapshots.batches(), default=None)
+        if folded is None:
+            start = _stored_versions(self.stored(), self.seq_type).withColumn("day", calendar_day("date"))
+        else:
+            start = self.snapshots.read(after=folded - 1, upto=folded).drop("upto")
+        return start.unionByName(self.log.read(after=folded, upto=upto).drop("batch_id"))
 
     def read(self) -> DataFrame:
         """The history as it stands: one row per key."""
-        return merge_latest(self.stored(), self.changes())
+        return newest_per_key(self._versions()).select(*HISTORY_NAMES)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the groups in ``keys`` (any subset of the key columns).
 
-        Both the snapshot and the change log are narrowed to those groups
-        before the merge, so the cost follows the groups asked for, not the
-        size of the history; the date column lets the change log's date
-        partitions be pruned.
+        Snapshot and change log are narrowed to those groups before the
+        merge, so the cost follows the groups asked for, not the size of
+        the history.
         """
-        cols = keys.columns
-        return merge_latest(self.stored().join(keys, cols, "left_semi"),
-                            self.changes().join(keys, cols, "left_semi"))
+        return newest_per_key(self._versions().join(keys, keys.columns, "left_semi")).select(*HISTORY_NAMES)
 
-    def compact(self, path: str) -> None:
-        """Write the current history as a new snapshot partitioned by date.
+    def read_hour(self, name: str, date: str, hour: int) -> DataFrame:
+        """The current rows of one listener-hour, read from the folders of its day alone.
 
-        Rows are rebalanced on date, so each date gets a few well-sized
-        files (a very large date is still split), and sorted within files
-        by name, hour and newest time, the order lookups read them in.
+        Files are sorted by name, so within them only the row groups that
+        can hold the listener are read.
         """
-        (self.read().hint("rebalance", "date")
-         .sortWithinPartitions("date", "name", "hour", F.col("time").desc())
-         .write.mode("overwrite").partitionBy("date").parquet(path))
+        day = self.spark.range(1).select(calendar_day(F.lit(date))).first()[0]
+        versions = self._versions()
+        of_day = versions.where(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
+        found = of_day.where((F.col("name") == name) & (F.col("date") == date) & (F.col("hour") == hour))
+        return newest_per_key(found).select(*HISTORY_NAMES)
+
+    def compact(self) -> int:
+        """Fold the change log into a new snapshot; return the last batch that it holds.
+
+        The snapshot keeps each row's seq, so an older message that comes
+        later still loses. Batches that arrive meanwhile stay in the log.
+        Rows are rebalanced on day, so each day gets a few well-sized files
+        (a very large day is still split), sorted by name, hour and newest
+        time, the order lookups read them in. Without new batches nothing
+        is written.
+        """
+        upto = max(self.log.batches(), default=-1)
+        folded = max(self.snapshots.batches(), default=None)
+        if folded is not None and folded >= upto:
+            return folded
+        rows = newest_per_key(self._versions(upto)).hint("rebalance", "day")
+        self.snapshots.write_arranged(rows.sortWithinPartitions("day", "name", "date", "hour", F.col("time").desc()), upto)
+        return upto
+
+    def expire(self, grace_seconds: float = DEFAULT_GRACE_SECONDS) -> list[str]:
+        """Remove snapshots and batches that no reader needs any more; return those that only another run may remove.
+
+        A snapshot is needed until ``grace_seconds`` after a newer one
+        was completed, for readers that had begun by then, and so are the
+        batches after it. Batches that no snapshot holds, and the progress
+        of the stream, always stay. Only folders that this object wrote
+        are deleted. Those that an earlier run left behind are returned,
+        for whoever looks after the storage.
+        """
+        snapshots = self.snapshots.batches()
+        if not snapshots:
+            return []
+        deadline = time.time() * 1000 - grace_seconds * 1000
+        order = list(snapshots)
+        superseded = [n for n, newer in zip(order, order[1:]) if snapshots[newer].completed <= deadline]
+        kept = order[len(superseded):]
+        if snapshots[kept[0]].completed > deadline:
+            return []  # some reader may still merge what came before with the whole log
+        return self.snapshots.remove(superseded) + self.log.remove([n for n in self.log.batches() if n <= kept[0]])
 
 
 class ExternalUpsert:
@@ -104,9 +166,6 @@ class ExternalUpsert:
         self.fmt = fmt
         self.options = options
 
-    def create(self) -> None:
-        """Nothing to create: the external table is managed by its store."""
-
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
         winners = latest_per_key(cands, HISTORY_KEY, [F.col("seq").desc(), F.col("song_id").desc()])
         (winners.select(*HISTORY_NAMES).write.format(self.fmt).options(**self.options)
@@ -116,9 +175,9 @@ class ExternalUpsert:
 class RecordStore:
     """Rows upserted by a key: the row with the highest seq wins."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list[str], seq_type: DataType | None = None):
         self.key = key
-        full = StructType(list(schema.fields) + [StructField("seq", LongType(), True)])
+        full = StructType(list(schema.fields) + [StructField("seq", seq_type or LongType(), True)])
         self.columns = schema.names
         self.log = BatchLog(spark, f"{root.rstrip('/')}/changes", full)
 

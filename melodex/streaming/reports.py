@@ -19,7 +19,7 @@ from melodex.functions.text import tokens
 from melodex.operators.latest import latest_per_key
 from melodex.operators.parallelism import spread
 from melodex.plans import charts, listens
-from melodex.session import new_work_dir
+from melodex.session import stream_dir
 from melodex.sources.batch_log import SnapshotLog
 from melodex.sources.messages import MESSAGE_SCHEMA
 from melodex.sources.tables import stream_table
@@ -111,9 +111,9 @@ def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.load(folder)
 
 
-def run_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_word_count_stream(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Stream the corpus lines through running word counts; return the final counts."""
-    work = new_work_dir(spark, "word_count_stream")
+    work = stream_dir(spark, "word_count_stream", name)
     lines = stream_table(spark, tables_dir, "corpus_lines").select("value")
     sink = LatestGroups(spark, f"{work}/counts", ["word"])
     run_to_end(start_word_count_stream(lines, sink, f"{work}/checkpoint", available_now=True))
@@ -138,9 +138,9 @@ def stream_chart_csv(spark: SparkSession, folder: str, max_files_per_trigger: in
     return raw.select(*[F.col(f"_c{pos}").alias(name) for pos, name in sorted(charts.CHART_FIELDS.items())])
 
 
-def run_chart_monthly_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_chart_monthly_stats_stream(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Stream the chart rows through running monthly statistics; return the final table."""
-    work = new_work_dir(spark, "chart_monthly_stats_stream")
+    work = stream_dir(spark, "chart_monthly_stats_stream", name)
     raw = stream_table(spark, tables_dir, charts.CHART_TABLE).select("name", "country", "snapshot_date",
                                                                      "danceability")
     sink = LatestGroups(spark, f"{work}/stats", charts.GROUP)
@@ -166,9 +166,9 @@ def combine_window_plays(partials: DataFrame) -> DataFrame:
             .agg(F.sum("plays").cast("bigint").alias("plays")))
 
 
-def run_song_plays_by_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_song_plays_by_window_stream(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Stream the messages into per-window song plays; return the combined counts."""
-    work = new_work_dir(spark, "song_plays_by_window_stream")
+    work = stream_dir(spark, "song_plays_by_window_stream", name)
     messages = stream_table(spark, tables_dir, listens.MESSAGES_TABLE).select("seq", "arrived_at", "value")
     sink = PartialSums(spark, f"{work}/plays", combine_window_plays)
     run_to_end(start_batches(messages, sink.writer(window_plays_partial), f"{work}/checkpoint",
@@ -205,9 +205,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return combine_first_arrivals(first_arrivals_partial(messages))
 
 
-def run_distinct_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_distinct_messages_stream(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Stream the messages, dropping redeliveries; return the distinct payloads."""
-    work = new_work_dir(spark, "distinct_messages_stream")
+    work = stream_dir(spark, "distinct_messages_stream", name)
     messages = stream_table(spark, tables_dir, listens.MESSAGES_TABLE).select("seq", "arrived_at", "value")
     sink = PartialSums(spark, f"{work}/firsts", merge_first_arrivals, finish_first_arrivals)
     run_to_end(start_batches(messages, sink.writer(first_arrivals_partial), f"{work}/checkpoint",

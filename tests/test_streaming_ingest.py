@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rounded_rows
 
 from melodex.plans import history as history_plans
 from melodex.plans import listens
-from melodex.sources.history_store import HistoryStore, create_history_table
+from melodex.schemas import HISTORY_COLUMNS, HISTORY_NAMES
+from melodex.sources import tables as sources_tables
+from melodex.sources.history_store import HistoryStore, create_history_table, merge_latest
 from melodex.sources.tables import read_table
 from melodex.streaming import ingest
 
@@ -61,6 +66,135 @@ def test_restart_and_replay_change_nothing(spark, sf001, scratch):
     assert sum(r.rows for r in counts) == cands
 
 
+def message_files(folder, messages, count):
+    """The messages in ``count`` files, by seq, so that a stream can take them one at a time."""
+    bounds = [r.seq for r in messages.select("seq").orderBy("seq").collect()]
+    for k in range(count):
+        part = (F.col("seq") >= bounds[len(bounds) * k // count])
+        if k + 1 < count:
+            part = part & (F.col("seq") < bounds[len(bounds) * (k + 1) // count])
+        messages.where(part).coalesce(1).write.mode("append").parquet(os.path.join(folder, "listen_messages.parquet"))
+
+
+def tables_with(spark, sf, folder, messages, count):
+    """A folder of tables whose messages are those given, in several files."""
+    message_files(folder, messages, count)
+    for name in ("song_catalog", "listening_history"):
+        os.symlink(os.path.join(sf, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_a_named_ingest_goes_on_where_it_broke_off(spark, sf0001, scratch, monkeypatch):
+    messages = read_table(spark, sf0001, "listen_messages")
+    tables = tables_with(spark, sf0001, scratch, messages, 4)
+    one_at_a_time = lambda *a, **k: sources_tables.stream_table(*a, **k, max_files_per_trigger=1)
+    monkeypatch.setattr(ingest, "stream_table", one_at_a_time)
+    write, batches = HistoryStore.write_batch, []
+
+    def break_after(store, cands, batch_id):
+        write(store, cands, batch_id)
+        batches.append(batch_id)
+        if len(batches) == 2:  # the second batch is written, but the stream has not noted it yet
+            raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(HistoryStore, "write_batch", break_after)
+    name = f"test-{uuid.uuid4().hex}"
+    with pytest.raises(Exception):
+        ingest.run_ingest_listens(spark, tables, name=name)
+    resumed = ingest.run_ingest_listens(spark, tables, name=name)
+    assert batches == [0, 1, 1, 2, 3]
+    want = _sorted(listens.run_merged_history(spark, sf0001))
+    assert _sorted(resumed) == want
+    assert _sorted(ingest.run_ingest_listens(spark, tables, name=name)) == want
+    assert len(batches) == 5
+    with pytest.raises(ValueError):
+        ingest.run_ingest_listens(spark, tables, name="../elsewhere")
+
+
+CANDIDATE = "name string, date string, hour int, time string, song string, seq long, song_id long"
+
+
+def candidates(spark, rows):
+    """Candidates made up for the test: listener, time, song, seq, song_id."""
+    frame = spark.createDataFrame([(n, (t or "").split(" ")[0], 1, t, song, seq, song_id) for n, t, song, seq, song_id in rows], CANDIDATE)
+    return frame.select("*", *[F.lit(None).cast(t).alias(n) for n, t in HISTORY_COLUMNS if n not in frame.columns])
+
+
+def shown(store):
+    return sorted((r.name, r.time, r.song) for r in store.read().collect())
+
+
+def test_clients_cannot_choose_folder_names(spark, scratch):
+    times = [" 10:05", "d" * 300 + " 10:05", "a/b=c 10:05", "2026-03-05 10:05", "2026-02-30 10:05", "9999-01-01 10:05", "2026-03-05\n 10:05"]
+    store = HistoryStore(spark, scratch)
+    rows = candidates(spark, [("ann", t, "tune", k, 1) for k, t in enumerate(times)])
+    store.write_batch(rows, 0)
+    want = _sorted(merge_latest(rows.limit(0).select(*HISTORY_NAMES), rows))
+    assert _sorted(store.read()) == want and len(want) == len(times)
+    store.compact()
+    assert _sorted(store.read()) == want
+    for t in times:
+        assert [r.time for r in store.read_hour("ann", t.split(" ")[0], 1).collect()] == [t]
+    days = {d for _, dirs, _ in os.walk(scratch) for d in dirs if d.startswith("day=")}
+    assert days <= {"day=2026-03-05", "day=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_later_reads_skip_folded_batches(spark, scratch):
+    store = HistoryStore(spark, scratch)
+    store.write_batch(candidates(spark, [("ann", "2026-03-05 10:05", "new", 7, 1), ("bob", "2026-03-06 10:05", "a", 8, 1)]), 0)
+    assert store.compact() == 0
+    assert all("/snapshots/" in f for f in store.read().inputFiles())
+    # an older message in a later batch still loses, a newer one wins
+    store.write_batch(candidates(spark, [("ann", "2026-03-05 10:05", "old", 6, 9), ("bob", "2026-03-06 10:05", "b", 9, 1)]), 1)
+    want = [("ann", "2026-03-05 10:05", "new"), ("bob", "2026-03-06 10:05", "b")]
+    assert shown(store) == want
+    assert store.compact() == 1 and store.compact() == 1
+    assert shown(store) == want and shown(HistoryStore(spark, scratch)) == want
+
+
+def test_lookups_read_one_day(spark, scratch):
+    store = HistoryStore(spark, scratch)
+    store.write_batch(candidates(spark, [("ann", f"2026-03-{d:02} 10:05", "tune", d, 1) for d in range(1, 20)]), 0)
+    store.compact()
+    store.write_batch(candidates(spark, [("ann", f"2026-03-{d:02} 10:05", "next", 50 + d, 1) for d in range(5, 9)]), 1)
+    found = store.read_hour("ann", "2026-03-05", 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [r.song for r in found.collect()] == ["next"]
+    for scan in (line for line in plan.splitlines() if "FileScan" in line):
+        assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2026-03-05\)", scan)
+    assert plan.count("FileScan") == 2
+
+
+def test_expiry_keeps_what_readers_need(spark, scratch):
+    store = HistoryStore(spark, scratch)
+
+    def kept():
+        return list(store.snapshots.batches()), list(store.log.batches())
+
+    for k in range(4):
+        store.write_batch(candidates(spark, [("ann", f"2026-03-0{k + 1} 10:05", str(k), k, 1)]), k)
+        if k in (0, 2):
+            store.compact()
+    before = shown(store)
+    assert store.expire(3600) == [] and kept() == ([0, 2], [0, 1, 2, 3])
+    other = HistoryStore(spark, scratch)  # a later run lists what it did not write, and leaves it alone
+    assert len(other.expire(0)) == 4 and kept() == ([0, 2], [0, 1, 2, 3])
+    assert store.expire(0) == [] and kept() == ([2], [3])
+    assert store.expire(0) == [] and kept() == ([2], [3])
+    assert shown(store) == before and len(before) == 4
+    assert HistoryStore(spark, os.path.join(scratch, "none")).expire(0) == []
+
+
+def test_an_ingest_resumes_after_retention(spark, sf0001, scratch, monkeypatch):
+    messages = read_table(spark, sf0001, "listen_messages")
+    middle = messages.count() // 2
+    tables = tables_with(spark, sf0001, scratch, messages.where(F.col("seq") <= middle), 2)
+    name = f"test-{uuid.uuid4().hex}"
+    ingest.run_history_retention(spark, tables, name=name)
+    message_files(tables, messages.where(F.col("seq") > middle), 1)
+    assert _sorted(ingest.run_history_retention(spark, tables, name=name)) == _sorted(listens.run_merged_history(spark, sf0001))
+
+
 def test_live_taste_equals_hourly_taste_of_result(spark, sf001):
     live = ingest.run_live_hourly_taste(spark, sf001)
     want = history_plans.hourly_taste(listens.run_merged_history(spark, sf001))
