@@ -10,7 +10,7 @@ field null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,15 +21,23 @@ def _col(c: Column | str) -> Column:
 def parse_payload(value: Column | str) -> Column:
     """The UTF-8 JSON payload as a VARIANT, or null when it does not parse.
 
-    The parser ignores what follows a complete value, so the payload is
-    parsed as a field with another one after it, which then goes missing.
+    The parser ignores what follows a complete value. So the payload is
+    parsed as the first of exactly two elements of an array; the second is a
+    hash of the payload, which no payload can hold itself.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), _col(value).cast("string"), F.lit(',"end":1}')))
+    text = _col(value).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
     whole = F.transform(F.array(wrapped), lambda w: F.when(
-        F.try_variant_get(w, "$.end", "int") == 1, F.try_variant_get(w, "$.value", "variant")))
+        (F.try_variant_get(w, "$[1]", "long") == F.xxhash64(text)) & F.try_variant_get(w, "$[2]", "variant").isNull(),
+        F.try_variant_get(w, "$[0]", "variant")))
     return whole[0]
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session read JSON objects that hold a name twice, as the JSON standard allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_object(payload: Column, value: Column | str) -> Column:
     """True when the payload parsed and its text opens with ``{``, i.e. is a JSON object."""
     text = _col(value).cast("string")
@@ -59,6 +67,34 @@ def date_of(time: Column | str) -> Column:
     return F.when(pos > 0, F.substring(t, F.lit(1), pos - 1))
 
 
+def calendar_date(text: Column | str) -> Column:
+    """The real calendar day that ``yyyy-MM-dd`` text names; null for any other text."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
+
+
+def event_instant(time: Column | str, arrived_at: Column | str) -> Column:
+    """When an event happened, from its ``yyyy-MM-dd HH:mm`` text and the arrival of its message; null for other text.
+
+    Hours 00 and 13 to 23 are taken as written. Hours 01 to 12 come from a
+    12-hour clock without AM or PM and name two instants of the day: it is
+    the later one, unless that lies over a minute after the arrival.
+    Independent of the session time zone.
+    """
+    t = _col(time)
+    day = F.when(t.rlike(r"^[^ ]+ ([01][0-9]|2[0-3]):[0-5][0-9]\z"), calendar_date(F.substring(t, 1, 10)))
+    hour, minute = F.substring(t, 12, 2).try_cast("int"), F.substring(t, 15, 2).try_cast("int")
+    midnight = F.unix_date(day).cast("long") * 86400
+
+    def at(hour: Column) -> Column:
+        return F.timestamp_seconds(midnight + hour * 3600 + minute * 60)
+
+    evening = at(hour % 12 + 12)
+    return (F.when(~hour.between(1, 12), at(hour))
+            .when(F.unix_micros(evening) <= F.unix_micros(_col(arrived_at)) + 60_000_000, evening)
+            .otherwise(at(hour % 12)))
+
+
 def hour_of(time: Column | str) -> Column:
     """The two characters after the first space as an integer, if both are digits.
 

@@ -9,6 +9,8 @@ country or song costs one partial row per map partition.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ from melodex.operators.barrier import derive_once
 from melodex.operators.numbering import ordered_ids
 from melodex.operators.parallelism import spread
 from melodex.operators.ranking import top_k, top_k_per_group
-from melodex.sources.files import read_positional_csv, write_kv_report
+from melodex.session import new_work_dir
+from melodex.sources.files import output_mode, read_positional_csv, write_kv_report
 from melodex.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CHART_TABLE = "chart_snapshots"
 
 # Zero-based positions of the chart CSV's fields, as the daily chart files lay them out.
@@ -80,14 +85,14 @@ REJECT_REASONS = ["blank_date", "blank_score", "short_date", "bad_date", "bad_sc
 
 
 def write_rejected_rows(raw: DataFrame, path: str) -> dict[str, int]:
-    """Write the rows cleaning drops to the quarantine folder ``path``, replacing earlier output.
+    """Write the rows cleaning drops to the quarantine folder ``path``, replacing this process's earlier output.
 
     Returns the number of rows per reason, counted while writing.
     """
     counts = Observation("rejected")
     rejected = rejected_rows(raw).observe(
         counts, *[F.sum((F.col("reason") == r).cast("long")).alias(r) for r in REJECT_REASONS])
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode(output_mode(path)).parquet(path)
     return {r: int(counts.get.get(r) or 0) for r in REJECT_REASONS}
 
 
@@ -238,7 +243,10 @@ def run_chart_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_chart_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rejected_rows(_raw(spark, tables_dir, *_CORE))
+    """Write the rows that cleaning drops to a quarantine folder, and return them as written."""
+    raw, path = _raw(spark, tables_dir, *_CORE), new_work_dir(spark, "chart_rejected_rows") + "/rows"
+    log.info("rows set aside: %s", write_rejected_rows(raw, path))
+    return spark.read.schema(rejected_rows(raw).schema).parquet(path)
 
 
 def run_chart_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +258,10 @@ def run_chart_monthly_stats_keep_hash(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_chart_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_report(run_chart_monthly_stats(spark, tables_dir))
+    """Write the monthly report, one key and value a line, and return its lines."""
+    report = monthly_report(run_chart_monthly_stats(spark, tables_dir)).checkpoint()
+    write_kv_report(report, "report_key", "report_value", new_work_dir(spark, "chart_monthly_report") + "/report", order_by=["line_no"])
+    return report
 
 
 def run_chart_report_preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

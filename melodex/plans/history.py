@@ -93,17 +93,20 @@ def song_play_counts(history: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("name").alias("listeners")))
 
 
+def credited_artists(credit: str) -> Column:
+    """The distinct artists of a credit: split at every comma and trimmed of white space."""
+    pieces = F.transform(F.split(credit, ","), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(pieces, lambda p: p != F.lit("")))
+
+
 def artist_play_counts(history: DataFrame) -> DataFrame:
     """Per artist named in a credit: plays and distinct listeners.
 
     Credits are split at every comma and the pieces trimmed of white space;
     an artist named twice in one credit counts once for that row.
     """
-    pieces = F.transform(F.split("artists", ","),
-                         lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
-    artists = F.array_distinct(F.filter(pieces, lambda p: p != F.lit("")))
     return (history.where(F.col("artists").isNotNull())
-            .select("name", F.explode(artists).alias("artist"))
+            .select("name", F.explode(credited_artists("artists")).alias("artist"))
             .groupBy("artist")
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("name").alias("listeners")))
 

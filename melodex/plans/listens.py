@@ -9,19 +9,26 @@ message's song exactly. Candidates are merged into the history by key
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from melodex.functions.events import (date_of, encode_listen, hour_of, int_field, is_object,
+from melodex.functions.events import (accept_repeated_names, date_of, encode_listen, event_instant, hour_of, int_field, is_object,
                                       minute_text, parse_payload, string_field, utc_date)
+from melodex.operators.latest import latest_per_key
 from melodex.operators.joins import broadcast_if_small
 from melodex.operators.numbering import dense_ids
 from melodex.operators.parallelism import spread
 from melodex.operators.sessions import sessionize
 from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, SONG_ATTRIBUTES
+from melodex.session import new_work_dir
 from melodex.sources.history_store import merge_latest
+from melodex.sources.messages import publish
 from melodex.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MESSAGES_TABLE = "listen_messages"
 CATALOG_TABLE = "song_catalog"
 HISTORY_TABLE = "listening_history"
@@ -38,6 +45,7 @@ def decode(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     join on the title) stay above the decode instead of being pushed below
     it, which would parse the payload again for every predicate.
     """
+    accept_repeated_names(messages.sparkSession)
     payload = parse_payload("value")
     parsed = messages.select("seq", "arrived_at", "value", payload.alias("_p"))
     p = F.col("_p")
@@ -204,6 +212,34 @@ def arrival_minutes(messages: DataFrame, clock: int = 24) -> DataFrame:
     return messages.select("seq", minute_text("arrived_at", clock).alias("minute_text"))
 
 
+def event_times(messages: DataFrame) -> DataFrame:
+    """(seq, name, song, event_time): when each listen happened, told from its text and its arrival."""
+    return decode(messages).select("seq", "name", "song", event_instant("time", "arrived_at").alias("event_time"))
+
+
+def skip_rates(messages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog title: listens that another followed, and how many of these came before the song can have ended.
+
+    Returns (song, listens, skips, skip_rate). Redelivered payloads count
+    once. Messages are ordered within each listener's day of arrival, and
+    each day's last one is followed by the next day's first, so a busy
+    listener is never sorted in one task. Of several songs that share a
+    title, the shortest duration counts.
+    """
+    at = F.struct("arrived_at", "seq")
+    first = latest_per_key(messages.where("value is not null").select("seq", "arrived_at", "value"), ["value"], [F.col("seq").asc()])
+    listens = decode(first).where("name is not null").select("name", "song", "seq", "arrived_at", utc_date("arrived_at").alias("day"))
+    in_day = Window.partitionBy("name", "day").orderBy("arrived_at", "seq")
+    within = listens.select("song", "arrived_at", F.lead("arrived_at").over(in_day).alias("next"))
+    days = listens.groupBy("name", "day").agg(F.min("arrived_at").alias("first"), F.max_by(F.struct("song", "arrived_at"), at).alias("last"))
+    across = days.select("last.song", "last.arrived_at", F.lead("first").over(Window.partitionBy("name").orderBy("day")).alias("next"))
+    durations = catalog.where("name is not null and duration_ms is not null").groupBy(F.col("name").alias("song")).agg(F.min("duration_ms").alias("duration"))
+    judged = within.union(across).where("next is not null").join(broadcast_if_small(durations), "song")
+    skipped = F.unix_micros("next") - F.unix_micros("arrived_at") < F.col("duration") * F.lit(1000).cast("long")
+    return (judged.groupBy("song").agg(F.count(F.lit(1)).alias("listens"), F.count_if(skipped).alias("skips"))
+            .withColumn("skip_rate", F.col("skips") / F.col("listens")))
+
+
 def song_transitions(history: DataFrame) -> DataFrame:
     """How often song B directly follows song A in a listener's history: name, song, next_song, transitions.
 
@@ -314,7 +350,11 @@ def run_enrich_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_listen_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine(_messages(spark, tables_dir), _catalog(spark, tables_dir))
+    """Write the messages that cannot reach the history to a table of their own, and return them as written."""
+    path = new_work_dir(spark, "listen_quarantine")
+    dropped = write_quarantine(_messages(spark, tables_dir), _catalog(spark, tables_dir), path)
+    log.info("%d messages set aside: %s", sum(dropped.values()), dropped)
+    return spark.read.schema("seq long, value string, reason string").parquet(path).select("seq", "reason", "value")
 
 
 def run_unmatched_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +376,14 @@ def run_listener_song_transitions(spark: SparkSession, tables_dir: str) -> DataF
     return song_transitions(run_merged_history(spark, tables_dir))
 
 
+def run_restore_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_times(_messages(spark, tables_dir))
+
+
+def run_song_skip_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skip_rates(_messages(spark, tables_dir), _catalog(spark, tables_dir).select("name", "duration_ms"))
+
+
 def run_late_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late(decode(_messages(spark, tables_dir)))
 
@@ -353,7 +401,10 @@ def run_format_arrival_time(spark: SparkSession, tables_dir: str, clock: int = 2
 
 
 def run_publish_history_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history_events(read_table(spark, tables_dir, HISTORY_TABLE).select("id", "name", "song", "time"))
+    """Publish the history as gzip-compressed JSON messages, and return the messages as a consumer reads them."""
+    folder = new_work_dir(spark, "publish_history_events")
+    publish(history_events(read_table(spark, tables_dir, HISTORY_TABLE).select("id", "name", "song", "time")), folder=folder)
+    return spark.read.text(folder).select(F.col("value").cast("binary").alias("value"))
 
 
 def run_catalog_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,6 +484,25 @@ _HISTORY_COLUMNS_SQL = ("name, date, hour, time, id, song, artists, duration_ms,
                         "danceability, energy, musical_key, loudness, mode, speechiness, acousticness, "
                         "instrumentalness, liveness, valence, tempo")
 
+CANDIDATES_SQL = "WITH " + _CANDIDATES_CTE
+
+RESTORE_EVENT_TIMES_SQL = "WITH " + DECODED_CTE + """,
+t AS (SELECT seq, name, song, arrived_at, CAST(left(time, 10) AS DATE) AS day, CAST(substr(time, 12, 2) AS INTEGER) AS h, CAST(right(time, 2) AS INTEGER) AS m
+      FROM decoded WHERE regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]') AND TRY_CAST(left(time, 10) AS DATE) IS NOT NULL),
+e AS (SELECT *, (day + to_hours(h % 12 + 12) + to_minutes(m)) AT TIME ZONE 'UTC' AS late,
+             (day + to_hours(CASE WHEN h BETWEEN 1 AND 12 THEN h % 12 ELSE h END) + to_minutes(m)) AT TIME ZONE 'UTC' AS early FROM t)
+SELECT d.seq, d.name, d.song, CASE WHEN h BETWEEN 1 AND 12 AND late <= e.arrived_at + INTERVAL 1 MINUTE THEN late ELSE early END AS event_time
+FROM decoded d LEFT JOIN e ON d.seq = e.seq
+"""
+
+SONG_SKIP_RATES_SQL = "WITH " + DECODED_CTE + """,
+once AS (SELECT * FROM decoded WHERE name IS NOT NULL QUALIFY row_number() OVER (PARTITION BY value ORDER BY seq) = 1),
+n AS (SELECT song, arrived_at, lead(arrived_at) OVER (PARTITION BY name ORDER BY arrived_at, seq) AS next FROM once),
+c AS (SELECT name AS song, min(duration_ms) AS duration FROM song_catalog WHERE duration_ms IS NOT NULL GROUP BY name),
+j AS (SELECT song, epoch_us(next) - epoch_us(arrived_at) < duration * 1000::BIGINT AS skipped FROM n JOIN c USING (song) WHERE next IS NOT NULL)
+SELECT song, count(*) AS listens, count(*) FILTER (WHERE skipped) AS skips, count(*) FILTER (WHERE skipped) / count(*) AS skip_rate FROM j GROUP BY song
+"""
+
 MERGED_HISTORY_SQL = "WITH " + _CANDIDATES_CTE + f""",
 stored AS (SELECT {_HISTORY_COLUMNS_SQL}, 0 AS src, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS song_id
            FROM listening_history),

@@ -10,6 +10,20 @@ from pyspark.sql.types import (DateType, StringType, StructField, StructType, Ti
                                TimestampType)
 
 
+_written: set[str] = set()
+
+
+def output_mode(path: str) -> str:
+    """How to write a folder: replace what this process wrote there before, but never anything else.
+
+    Spark then refuses a folder that another run or another program filled.
+    """
+    if path in _written:
+        return "overwrite"
+    _written.add(path)
+    return "errorifexists"
+
+
 def read_text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """One row per line of the text files at ``path``; column ``value``.
 
@@ -66,8 +80,8 @@ def read_inferred_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write ``df`` as quoted CSV, replacing earlier output at ``path``."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as quoted CSV, replacing this process's earlier output at ``path``."""
+    (df.write.mode(output_mode(path))
      .option("header", str(header).lower())
      .option("quoteAll", "true")
      .option("escape", '"')
@@ -79,15 +93,15 @@ def write_kv_report(df: DataFrame, key: Column | str, value: Column | str, path:
     """Write ``key<TAB>value`` lines ordered by ``order_by`` (default: the key).
 
     The sort is a range-partitioned distributed sort, so the part files,
-    taken in name order, hold the lines in order. Earlier output in the
-    folder is replaced.
+    taken in name order, hold the lines in order. Earlier output of this
+    process in the folder is replaced.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     value_col = F.col(value) if isinstance(value, str) else value
     order = list(order_by) if order_by else [key_col]
     (df.orderBy(*order)
      .select(F.concat_ws("\t", key_col.cast("string"), value_col.cast("string")).alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.mode(output_mode(path)).text(path))
 
 
 def read_kv_report(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Message topics: reading listen messages as a stream and publishing messages.
 
 A message is ``(seq, arrived_at, value)`` with the JSON payload as bytes in
-``value``. On a cluster the topic is Kafka: the Kafka source's ``value``
-and ``timestamp`` columns map directly, and ``seq`` is taken from the
-offset order within a partition. Offline, the same columns come from
+``value``, and ``seq`` tells which of two messages is the newer one. On a
+cluster the topic is Kafka, where one listener's messages spread over the
+partitions; there ``seq`` holds the broker's time, the partition and the
+offset, in this order. Offline it is a number, and the columns come from
 Parquet files arriving in a folder, and publishing writes gzip-compressed
 JSON text files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampType
 
 MESSAGE_SCHEMA = StructType([
     StructField("seq", LongType(), True),
@@ -21,14 +22,25 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 
+TOPIC_SEQ = StructType([
+    StructField("timestamp", TimestampType(), True),
+    StructField("partition", IntegerType(), True),
+    StructField("offset", LongType(), True),
+])
+
+
+def topic_seq() -> Column:
+    """The order of a topic's records: by time, then partition, then offset."""
+    return F.struct("timestamp", F.col("partition").cast("int").alias("partition"), F.col("offset").cast("long").alias("offset"))
+
+
 def read_message_stream(spark: SparkSession, topic: str | None = None, servers: str | None = None,
                         folder: str | None = None, starting_offsets: str = "earliest",
                         max_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Listen messages as a stream, from Kafka (``servers`` and ``topic``) or from a folder.
 
-    From Kafka, ``seq`` orders messages by (partition, offset): the
-    partition number in the top 16 bits and the offset below, which keeps
-    arrival order within a partition, the only order a topic defines.
+    From Kafka, ``seq`` has the type ``TOPIC_SEQ``; give it to the store
+    that takes the messages.
     ``min_partitions`` splits large offset ranges at the source, so a topic
     with few partitions still decodes on many cores without a shuffle.
     """
@@ -42,9 +54,7 @@ def read_message_stream(spark: SparkSession, topic: str | None = None, servers:
         if min_partitions:
             reader = reader.option("minPartitions", min_partitions)
         raw = reader.load()
-        return raw.select(
-            (F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("seq"),
-            F.col("timestamp").alias("arrived_at"), "value")
+        return raw.select(topic_seq().alias("seq"), F.col("timestamp").alias("arrived_at"), "value")
     if folder is None:
         raise ValueError("give Kafka servers and a topic, or a folder")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)

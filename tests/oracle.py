@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["corpus_lines", "chart_snapshots", "listening_history", "listen_messages",
-          "song_catalog", "documents", "lineitem", "part", "events"]
+          "song_catalog", "documents", "lineitem", "part", "events",
+          "listen_topic", "ingest_commits"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from melodex.functions import events
 from melodex.plans import listens
 from melodex.schemas import HISTORY_SCHEMA
+from melodex.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck
 
 T0 = dt.datetime(2024, 3, 3, 10, 0, tzinfo=dt.timezone.utc)
@@ -204,3 +205,40 @@ def test_text_after_the_object_makes_a_payload_invalid(spark):
     rows = spark.createDataFrame([(good + " ",), (good + " oops",), (good + good,), (good[:-1],)], "value string")
     got = rows.select(events.int_field(events.parse_payload("value"), "id").alias("id")).collect()
     assert [r.id for r in got] == [5, None, None, None]
+
+
+def decoded(spark, payloads):
+    rows = spark.createDataFrame([(k, None, p.encode()) for k, p in enumerate(payloads)], "seq long, arrived_at timestamp, value binary")
+    return [r.name for r in listens.decode(rows).orderBy("seq").collect()]
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    """Payloads made up for the test: two that read well, then broken ones."""
+    good = '{"id": 1, "name": "ann", "song": "x", "time": "y"}'
+    assert decoded(spark, [good, ' {"client": 1, "client": 2, "name": "ann"}\n', good + ',"x":1', good + ",{}", good + "]", good + ", 1] [", good[:-1], f"[{good}]", ""]) == ["ann"] * 2 + [None] * 7
+
+
+def test_event_times_from_a_twelve_hour_clock(spark):
+    """Arrivals and written times made up for the test."""
+    cases = [("22:05:30", "2026-03-05 10:05", "22:05"), ("22:04:00", "2026-03-05 10:05", "22:05"), ("22:03:59", "2026-03-05 10:05", "10:05"),
+             ("12:06:00", "2026-03-05 12:05", "12:05"), ("03:00:00", "2026-03-05 12:05", "00:05"), ("03:00:00", "2026-03-05 23:59", "23:59"),
+             ("03:00:00", "2026-03-05 00:00", "00:00"), ("03:00:00", "2026-02-30 10:05", None), ("03:00:00", "2026-03-05 24:05", None),
+             ("03:00:00", "2026-03-05 10:05\n", None), ("03:00:00", "2026-03-05  10:05", None), ("03:00:00", None, None)]
+    rows = spark.createDataFrame([(k, f"2026-03-05 {at}", json.dumps({"time": t}).encode()) for k, (at, t, _) in enumerate(cases)], "seq long, at string, value binary")
+    messages = rows.selectExpr("seq", "cast(at as timestamp) as arrived_at", "value")
+    found = listens.event_times(messages).selectExpr("seq", "date_format(event_time, 'HH:mm') as t").orderBy("seq").collect()
+    assert [r.t for r in found] == [want for _, _, want in cases]
+
+
+@pytest.mark.parametrize("run, sql", [(listens.run_restore_event_times, listens.RESTORE_EVENT_TIMES_SQL), (listens.run_song_skip_rates, listens.SONG_SKIP_RATES_SQL),
+                                      (listens.run_listen_quarantine, listens.LISTEN_QUARANTINE_SQL)])
+def test_message_reports_equal_sql(spark, sf0001, run, sql):
+    assert_same_rows(run(spark, sf0001), duck(sf0001), sql)
+
+
+def test_published_messages_decode_to_the_history(spark, sf0001):
+    sent = listens.run_publish_history_events(spark, sf0001)
+    assert all(f.endswith(".gz") for f in sent.inputFiles())
+    back = listens.decode(sent.selectExpr("0L as seq", "cast(null as timestamp) as arrived_at", "value")).select("id", "name", "song", "time")
+    stored = read_table(spark, sf0001, "listening_history").select("id", "name", "song", "time")
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from melodex.plans import text
+from melodex.sources.files import read_kv_report, write_kv_report
 from tests.oracle import assert_same_rows, duck
 
 
@@ -131,3 +132,25 @@ def test_distinct_words_approx_bound(spark, sf001):
         F.countDistinct("w").alias("n")).collect()}
     for r in text.distinct_words_approx(lines).collect():
         assert abs(r.estimated_words - exact[r.book]) <= 0.05 * exact[r.book]
+
+
+def test_book_keywords(spark, sf0001):
+    assert_same_rows(text.run_book_keywords(spark, sf0001), duck(sf0001), text.BOOK_KEYWORDS_SQL)
+    lines = spark.createDataFrame([("a", "the cat the cat"), ("a", "the dog"), ("b", "the dog"), ("c", " ")], "book string, value string")
+    found = [tuple(r)[:4] for r in text.book_keywords(lines, k=2).orderBy("book", "rank").collect()]
+    assert found == [("a", 1, "cat", 2), ("a", 2, "the", 3), ("b", 1, "dog", 1), ("b", 2, "the", 1)]
+    assert text.book_keywords(lines.where("book = 'a'")).count() == 0
+
+
+def test_runs_write_their_report(spark, sf0001, monkeypatch, scratch):
+    monkeypatch.setattr(text, "new_work_dir", lambda spark, job: scratch)
+    counts = text.run_word_count(spark, sf0001)
+    report = read_kv_report(spark, f"{scratch}/report").selectExpr("key as word", "cast(value as long) as count")
+    assert report.exceptAll(counts).count() == 0 and report.count() == counts.count()
+
+
+def test_output_of_others_is_not_replaced(spark, scratch):
+    kept = f"{scratch}/kept"
+    spark.range(1).write.parquet(kept)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        write_kv_report(spark.createDataFrame([("a", 1)], "k string, v int"), "k", "v", kept)
