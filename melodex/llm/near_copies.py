@@ -12,6 +12,7 @@ are not connected by then are paired.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COUNTERS = 1 << 20
 _BLOCK = 1 << 16
+_SIZE_STEP = 1.02
 LEAST_DEMAND, MOST_DEMAND = 4, 8
 """How many prefix shingles a pair must share: the fewest, unless the sets themselves are smaller, and the most."""
 
@@ -162,26 +164,28 @@ def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def _open_pairs(shared: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets from different groups that may be similar; shared: shingle, node, n, rest, alone, group.
 
-    The set of the smaller group looks for partners. If it must share k of its m shingles with any of them, one of
-    its m - k + 1 rarest is among those, so only these are looked up.
+    The set of the smaller group looks for partners, on its own in each class of sets that are about equally large and
+    have equally long prefixes. If it must share k of its m shingles with any partner of a class, one of its m - k + 1
+    rarest is among those, so only these are looked up. The more alike the sets of a class are, the closer k is to what
+    each pair needs, and the fewer common shingles are looked up.
     """
     enough = f"{PERCENT} * (n + least_n) / {100 + PERCENT}"
-    main = (shared.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
-            .groupBy("shingle").agg(F.max("group").alias("main"), F.count("*").alias("groups"), F.sum("count").alias("sets"),
-                                    F.min("least_n").alias("least_n"), F.max("most_rest").alias("most_rest"))
-            .where("groups > 1").drop("groups"))
-    split = (shared.join(main, "shingle")
-             .withColumn("least_n", F.expr(f"greatest(least_n, ceil({PERCENT} * n / 100))")).withColumn("most_rest", F.greatest("rest", "most_rest"))
-             .where(f"n - rest - alone + most_rest >= {enough}"))
-    own = Window.partitionBy("node")
-    one = (split.where("group != main")
-           .withColumn("least_n", F.min("least_n").over(own)).withColumn("most_rest", F.max("most_rest").over(own))
+    sized = shared.withColumn("kind", F.struct(F.floor(F.log("n") / math.log(_SIZE_STEP)), F.expr(f"ceil({PERCENT} * n / 100) - rest")))
+    partners = (sized.groupBy("shingle", "kind")
+                .agg(F.max("group").alias("main"), F.count("*").alias("sets"), F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("rest").alias("most_rest")))
+    several = shared.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("shingle")
+    sized, partners = sized.join(several, "shingle"), partners.join(several, "shingle")
+    own = Window.partitionBy("node", "kind")
+    one = (sized.drop("kind").join(partners, "shingle").where("group < main")
+           .where(f"100 * most_n >= {PERCENT} * n and 100 * n >= {PERCENT} * least_n")
+           .withColumn("least_n", F.min(F.expr(f"greatest(least_n, ceil({PERCENT} * n / 100))")).over(own))
+           .withColumn("most_rest", F.max(F.greatest("rest", "most_rest")).over(own))
            .withColumn("skipped", F.expr(f"greatest(cast(ceil({enough}) as long) - most_rest, 1) - 1"))
            .withColumn("met", F.count("*").over(own)).withColumn("number", F.row_number().over(own.orderBy("sets", "shingle")))
            .where("number <= met - skipped")
-           .select("shingle", "skipped", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "rest", "group"))))
+           .select("shingle", "kind", "skipped", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "rest", "group"))))
     # the prefix that ends first has all its common shingles in the other, and only its rest can add to them
-    return (split.join(one, "shingle").where("group_a < group").where(f"100 * least(n, n_a) >= {PERCENT} * greatest(n, n_a)")
+    return (sized.join(one, ["shingle", "kind"]).where("group_a < group").where(f"100 * least(n, n_a) >= {PERCENT} * greatest(n, n_a)")
             .groupBy(F.col("node_a").alias("a"), F.col("node").alias("b"))
             .agg(F.count("*").alias("met"), F.max(F.expr("skipped + greatest(rest, rest_a)")).alias("rest"), F.max(F.expr("n + n_a")).alias("n"))
             .where(f"{100 + PERCENT} * (met + rest) >= {PERCENT} * n").select("a", "b"))
