@@ -13,20 +13,20 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from melodex.llm.bytes import prefix_sums, slices, span_hashes, text_bytes
 from melodex.session import new_work_dir
 
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 400_000
 SLICE_BYTES = 1 << 22
 NULL_ID = np.iinfo(np.int64).min
 """Stands for a null document id in `.docs` files."""
@@ -61,6 +61,7 @@ class PieceEncoder:
         self.clear()
 
     def clear(self) -> None:
+        """Forget all pieces. A worker keeps its encoder for later tasks, but not the memory that pieces take."""
         self.known: dict[int, int] = {}
         self.flat = np.zeros(1 << 16, np.uint32)
         self.begin = np.zeros(1 << 16, np.int64)
@@ -134,7 +135,7 @@ _encoders: dict[int, PieceEncoder] = {}
 
 
 def _encoder(definition: str) -> PieceEncoder:
-    """One encoder for each Python worker, as later tasks gain from the pieces it knows."""
+    """One encoder for each Python worker, as building one takes a while."""
     key = hash(definition)
     if key not in _encoders:
         _encoders.clear()
@@ -149,8 +150,8 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None, *, id_column: str = "doc_id",
-                      text_column: str = "text", end_id: int | None = None) -> DataFrame:
-    """Write the texts' token ids in ascending order of document id; return a row for each file.
+                      text_column: str = "text", end_id: int | None = None, order: Sequence[str | Column] = ()) -> DataFrame:
+    """Write the texts' token ids in ascending order of document id, or in another `order`; return a row for each file.
 
     `folder` must be shared by all executors; by default a new one below `spark.checkpoint.dir`. `end_id` is
     appended to each document. A null text has no ids of its own; a null document id sorts first; rows that
@@ -180,14 +181,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
             files[1].write((first[1:] + offset).astype("<u8").tobytes())
             files[2].write(rows.column("id").fill_null(NULL_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             offset, n_docs = offset + int(first[-1]), n_docs + rows.num_rows
+        encoder.clear()
         if files:
             for file in files:
                 file.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "bits": [kind.itemsize * 8], "n_docs": [n_docs], "n_ids": [offset]})
 
-    sorted_docs = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-                   .repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text")))
-    files = sorted_docs.mapInArrow(write, "part long, path string, bits long, n_docs long, n_ids long").checkpoint()
+    by = [F.col(c) if isinstance(c, str) else c for c in order] or [F.col(id_column).cast("long"), F.xxhash64(text_column)]
+    keys = [f"order_{k}" for k in range(len(by))]
+    sorted_docs = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *(c.alias(k) for c, k in zip(by, keys, strict=True)))
+                   .repartitionByRange(*(keys if order else keys[:1])).sortWithinPartitions(*keys))
+    files = sorted_docs.select("id", "text").mapInArrow(write, "part long, path string, bits long, n_docs long, n_ids long").checkpoint()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     return files.select("part", F.concat(F.lit(folder + "/"), "path").alias("path"), "bits", "n_docs", "n_ids",
                         F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
@@ -217,9 +221,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int, order: Sequence[str | Column] = ()) -> DataFrame:
     """Write the documents' token files, read them back, and return each document's place, length and checksum."""
-    back = read_token_files(write_token_files(docs, tokenizer_file, end_id=end_id))
+    back = read_token_files(write_token_files(docs, tokenizer_file, end_id=end_id, order=order))
     return back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
