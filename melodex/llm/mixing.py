@@ -140,21 +140,19 @@ def mix(docs: DataFrame, *, id_column: str = "doc_id", source_column: str = "sou
                         F.col("__plan.target").alias("target"), taken.alias("taken"), "draws")
 
 
-def mixed_documents(docs: DataFrame, *, text_column: str = "text", seed: int = 0, **columns: str) -> DataFrame:
+def mixed_documents(docs: DataFrame, *, text_column: str = "text", id_column: str = "doc_id", source_column: str = "source", seed: int = 0) -> DataFrame:
     """The mix itself: a row for each copy taken, with the columns of `docs`, shard by shard in random order.
 
-    A copy of which fewer words are taken ends after them.
+    Documents stay whole: the one at which a source's target is reached is taken if the mix asks for half of it or more.
     """
-    mixed = mix(docs.withColumn("__size", word_count(text_column)), size_column="__size", seed=seed, **columns)
-    copies = mixed.withColumn("__copy", F.explode("draws"))
-    begin = F.array_join(F.slice(F.expr(f"regexp_extract_all({text_column}, '[{BLANK}]*[^{BLANK}]+', 0)"), 1, F.col("__copy.words").cast("int")), "")
-    text = F.when(F.col("__copy.words") < F.col("__size"), begin).otherwise(F.col(text_column))
+    rows = docs.select(F.col(id_column).alias("__id"), F.col(source_column).alias("__source_name"), word_count(text_column).alias("__size"), F.struct("*").alias("__row"))
+    copies = mix(rows, id_column="__id", source_column="__source_name", size_column="__size", seed=seed).withColumn("__copy", F.explode("draws"))
     order = F.xxhash64(F.lit(seed), "__copy", F.monotonically_increasing_id())
-    return (copies.withColumn(text_column, text).withColumn("__shard", F.col("__copy.shard")).withColumn("__order", order)
-            .repartition("__shard").sortWithinPartitions("__shard", "__order").select(*docs.columns))
+    return (copies.where("2 * __copy.words >= __size").select("__row", F.col("__copy.shard").alias("__shard"), order.alias("__order"))
+            .repartition("__shard").sortWithinPartitions("__shard", "__order").select("__row.*"))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", word_count("text").alias("size")).checkpoint()
-    return mix(docs).select("doc_id", "size", "source_size", "target", "taken", F.size("draws").alias("copies"))
+    return mix(docs).select("doc_id", "size", "source_size", "target", "taken", F.size("draws").alias("copies"), F.col("draws.shard").alias("shards"))

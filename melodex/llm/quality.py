@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from melodex.llm.tables import Scratch
+
 _BLANKS = r" \t\n\u000B\u000C\r"
 
 # rule: (condition for good, condition for bad); neither is an abstention
@@ -126,11 +128,14 @@ def judge(measured: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-    """The documents that `judge` keeps, with all their columns. Equal texts share one verdict."""
-    key = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
-    judged = judge(measure(docs.withColumn("__text_key", key), text_column, ("__text_key",)).checkpoint())
-    kept = judged.where("kept").select("__text_key").distinct()
-    return docs.withColumn("__text_key", key).join(kept, "__text_key", "left_semi").select(*docs.columns)
+    """The documents that `judge` keeps, with all their columns.
+
+    Documents are written once with their counts, from which the rules' accuracies are learned, and then filtered, so
+    no text is shuffled.
+    """
+    rows = docs.select(F.col(text_column).alias("__text"), F.struct("*").alias("__row"))
+    measured = Scratch(docs.sparkSession, "quality").write("measured", measure(rows, "__text", ("__row",)))
+    return judge(measured).where("kept").select("__row.*")
 
 
 def run_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

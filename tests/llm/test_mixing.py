@@ -68,12 +68,16 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert all(abs(target[s] - t) < 1e-6 and abs(taken[s] - t) <= 1 for s, t in brute_targets(sizes).items())
     assert len({d.shard for r in rows for d in r.draws}) == 16
     assert sorted(map(str, mix(sized.repartition(2)).collect())) == sorted(map(str, rows))
-    copies = mixed_documents(docs)
-    assert copies.columns == docs.columns
-    got = Counter()
+    own = docs.withColumn("target", F.lit("mine")).withColumn("Draws", F.lit(7))
+    copies = mixed_documents(own)
+    assert copies.columns == own.columns
+    got, texts, longest = Counter(), {(r.doc_id, r.text) for r in rows}, Counter()
+    for r in rows:
+        longest[r.source] = max(longest[r.source], r.size)
     for r in copies.collect():
         got[r.source] += len((r.text or "").split())
-    assert got == Counter({s: n for s, n in taken.items() if n})
+        assert (r.doc_id, r.text) in texts and r.target == "mine" and r.Draws == 7  # whole documents, and the caller's columns
+    assert all(abs(got[s] - taken[s]) <= longest[s] / 2 for s in taken)
 
 
 def test_no_documents(spark):
