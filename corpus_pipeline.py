@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from melodex.llm import decontaminate, mixing, near_copies, quality, tokens
 from melodex.session import new_work_dir
 
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
     return quality.keep_good(docs)
@@ -34,8 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each document's place, length and checksum in them."""
-    return tokens.encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    """Write the token files in the order of the mix, and return each document's place, length and checksum in them.
+
+    The mix is read from the files that hold it, so a document's place is its file and its row there.
+    """
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    return tokens.encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, order=place)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
