@@ -4,8 +4,9 @@ A page is read as lines, one for each block of text. Pages of a host are put in
 and each page is compared with the neighbour whose path is more like its own: lines in their longest
 common subsequence are the site's furniture and go. The markup then has its say: lines in elements that
 declare themselves menus, headers, footers, adverts, forms or comments go too, and if a page declares an
-article, only lines of that remain. Where a neighbour holds most of the article's text too, it is a copy of the
-article, and its lines stay.
+article, only lines of that remain. Articles may quote each other, so within one a shared line goes only if it is a
+notice of the site: most pages of the host have it in their articles, it stands near an end, and it is no heading.
+Where most of the article's text would go like that, it is a copy of other articles, and its lines stay.
 
 Only hashes of lines travel to the comparison. The order of pages is found by a distributed sort, so a host
 may have any number of pages.
@@ -67,6 +68,9 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
 
 
 FURNISHING, PLAIN, ARTICLE = range(3)
+_HEADING = re.compile(r"<(h[1-6])\b[^>]*>(.*?)</\1\b", re.S | re.I)
+END_LINES = 3
+"""How many lines at each end of an article can be notices."""
 
 
 def _declared(lines: list[tuple[str, int]], marks: list[tuple[int, int, bool]], wrappers: set[int]) -> list[tuple[str, int]]:
@@ -201,8 +205,16 @@ def _read(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(read, "page_key long, host string, path string, hashes array<long>")
 
 
+def _notices(read: DataFrame) -> DataFrame:
+    """The lines that over half of a host's pages have, and three at least: host, common. Pages have twice as many at most."""
+    own = read.where("host != ''").select("host", "page_key", F.array_distinct("hashes").alias("hashes"))
+    pages = own.groupBy("host").agg(F.count("*").alias("pages"))
+    lines = own.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").agg(F.count("*").alias("found")).where("found >= 3")
+    return lines.join(pages, "host").where("2 * found > pages").groupBy("host").agg(F.collect_list("line").alias("common"))
+
+
 def _shared_lines(read: DataFrame) -> DataFrame:
-    """For each page, the lines that the nearest page of its host has too: page_key, shared."""
+    """For each page, the lines that the nearest page of its host has too, and those that most have: page_key, shared, common."""
     order = (read.where("host != ''").orderBy("host", "path", "page_key")
              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
     # places count on within a partition; how many pages lie before each partition makes them consecutive
@@ -210,6 +222,8 @@ def _shared_lines(read: DataFrame) -> DataFrame:
     before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sizes = order.groupBy("part").count().select("part", before.alias("before"))
     order = order.join(sizes, "part").withColumn("place", F.expr("before + (place & 8589934591)"))
+    common = (order.join(small_side(_notices(order).checkpoint(), F.size("common") * 8 + 64), "host")
+              .select("page_key", F.array_intersect("hashes", "common").alias("common")).where("size(common) > 0").dropDuplicates(["page_key"]))
     sides = order.select("page_key", "host", "path", "hashes", F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"))
     others = order.select("place", "host", F.col("path").alias("other_path"), F.col("hashes").alias("other"))
     pairs = sides.join(others, ["place", "host"]).select("page_key", "place", "path", "hashes", "other_path", "other")
@@ -222,7 +236,8 @@ def _shared_lines(read: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_key"), pa.array(alike, pa.int64()), batch.column("place"), pa.array(shared, pa.list_(pa.int64()))], ["page_key", "alike", "place", "shared"])
 
     return (pairs.mapInArrow(differ, "page_key long, alike long, place long, shared array<long>")
-            .groupBy("page_key").agg(F.max(F.struct("alike", "place", "shared"))["shared"].alias("shared")).where("size(shared) > 0"))
+            .groupBy("page_key").agg(F.max(F.struct("alike", "place", "shared"))["shared"].alias("shared")).where("size(shared) > 0")
+            .join(common, "page_key", "left"))
 
 
 def main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -234,20 +249,28 @@ def main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "
     """
     keyed = pages.withColumn("__page", F.xxhash64(url_column, html_column))
     read = _read(keyed.select(F.col("__page").alias("page_key"), F.col(url_column).alias("url"), F.col(html_column).alias("html")))
-    shared = _shared_lines(read).select(F.col("page_key").alias("__page"), F.col("shared").alias("__shared")).checkpoint()
-    keyed = keyed.join(small_side(shared, F.size("__shared") * 8 + 32), "__page", "left")
+    shared = _shared_lines(read).select(F.col("page_key").alias("__page"), F.col("shared").alias("__shared"), F.col("common").alias("__common")).checkpoint()
+    keyed = keyed.join(small_side(shared, F.size("__shared") * 16 + 32), "__page", "left")
+
+    def notices(html: str, main: list[tuple[str, bool]]) -> list[bool]:
+        """Which shared lines of an article are notices of the site."""
+        headings = {text for _, inner in _HEADING.findall(html) for text, _ in page_lines(inner)} if any(both for _, both in main) else ()
+        return [both and text not in headings and min(k, len(main) - 1 - k) < END_LINES for k, (text, both) in enumerate(main)]
 
     def extract(rows: pa.RecordBatch) -> list[pa.Array]:
         texts = []
-        for html, shared in zip(rows.column(html_column).to_pylist(), rows.column("__shared").to_pylist(), strict=True):
+        for html, shared, common in zip(*(rows.column(c).to_pylist() for c in (html_column, "__shared", "__common")), strict=True):
             lines, gone = page_lines(html or ""), set(shared or ())
             wanted = max((state for _, state in lines), default=PLAIN)
             main = [(text, line in gone) for (text, state), line in zip(lines, _line_hashes(lines), strict=True) if state == wanted != FURNISHING]
+            if wanted == ARTICLE and gone:
+                main = [(text, line in gone & set(common or ())) for (text, state), line in zip(lines, _line_hashes(lines), strict=True) if state == ARTICLE]
+                main = [(text, notice) for (text, _), notice in zip(main, notices(html, main), strict=True)]
             copied = wanted == ARTICLE and 2 * sum(len(text) for text, both in main if both) > sum(len(text) for text, _ in main)
             texts.append("\n".join(text for text, both in main if copied or not both))
         return [pa.array(texts, pa.string())]
 
-    return add_columns(keyed, html_column, "main_text string", extract).drop("__page", "__shared")
+    return add_columns(keyed, html_column, "main_text string", extract).drop("__page", "__shared", "__common")
 
 
 def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

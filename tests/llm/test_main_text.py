@@ -37,6 +37,22 @@ def test_notices_within_articles_go(spark):
     assert [got[k] for k in range(9)] == [f"Story {k}\nAll of the text of story {k}, told at length." + "\nThanks" * (k == 4) for k in range(9)]
 
 
+def test_equals_a_plain_reading_of_articles(spark):
+    """Sites made up for the test: articles that quote each other, notices of a whole site, headings that all pages have."""
+    rng = random.Random(5)
+    quotes = [f"Quoted sentence number {k}, which many articles have." for k in range(12)]
+    pages, want = [], []
+    for k in range(120):
+        site = k % 3
+        lines = [f"Headline {k % 40}", *(rng.choice([f"Only page {k} says {n}.", rng.choice(quotes)]) for n in range(rng.randrange(3, 12)))]
+        middle = [f"<p>{line}</p>" for line in lines[1:]]
+        notice = "<p>Read our terms.</p>" if site else ""  # two of the sites close each article with a notice
+        pages.append((f"https://site{site}.example/{k // 9}/{k}", f"<nav>Menu</nav><article><h1>{lines[0]}</h1>{''.join(middle)}<h2>Sources</h2>{notice}</article>"))
+        want.append("\n".join([*lines, "Sources"]))
+    got = extract(spark, pages)
+    assert [got[k] for k in range(len(want))] == want
+
+
 def test_wrappers_and_headings_stay():
     main = lambda html: [text for text, state in page_lines(html) if state == max(s for _, s in page_lines(html)) > 0]
     body = "<p>The text of the page, which is longer than all else.</p>"
