@@ -3,7 +3,7 @@
 import random
 import re
 
-from melodex.llm.licenses import BASE, scan, signatures
+from melodex.llm.licenses import BASE, TOPIC, scan, signatures
 
 
 def brute(text):
@@ -38,7 +38,34 @@ def test_notices(spark):
         "License: Redistribution and use in source and binary forms, with or without modification, are permitted": (["bsd"], 0.9),
         "Creative Commons Attribution-ShareAlike License": (["cc-by-sa"], 0.7),
         "driving license needed": ([], 0.0),
+        "buy ruby license plates": ([], 0.0),
+        "the author took artistic license": ([], 0.0),
+        "Released under the Ruby license": (["ruby"], 0.95),
+        "Licensed under the GPL license": (["gpl"], 0.95),
+        "License: GPLv3": (["gpl"], 0.8),
+        "This code is under the LGPL license": (["lgpl"], 0.9),
+        "licensed under MIT": (["mit"], 0.9),
+        "Distributed under GPL v2 or later.": (["gpl"], 0.9),
+        "Licensed under CC BY-SA 4.0": (["cc-by-sa"], 0.9),
+        "Licensed under CC BY-NC-SA 4.0": (["cc-by-nc-sa"], 0.9),
+        "https://www.apache.org/licenses/LICENSE-2.0": (["apache"], 0.95),
+        "https://creativecommons.org/licenses/by-sa/4.0/": (["cc-by-sa"], 0.95),
+        "https://www.gnu.org/licenses/gpl-3.0.html": (["gpl"], 0.95),
+        "https://opensource.org/license/mit": (["mit"], 0.95),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["mpl"], 0.9),
+        "SPDX-License-Identifier: BSD-3-Clause": (["bsd"], 1.0),
     }
     rows = scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r.text: (r.labels, r.score) for r in rows} == texts
-    assert len(signatures()) > 200 and scan(spark.createDataFrame([], "text string")).collect() == []
+    assert scan(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_prefilters_miss_no_match():
+    # whatever a signature matches has a word that begins with one of its keywords, and something of the topic
+    notices = ["licensed under the {} license", "license {}", "released under {}", "spdx license identifier {}", "{} license", "copy of the {} license"]
+    names = ["mit", "gpl", "gplv3", "lgpl v2", "bsd 3 clause", "cc by nc 4 0", "creative commons attribution", "mozilla public", "asl", "sil ofl", "ms pl", "bsl 1 0", "cc attribution noderivatives"]
+    texts = [notice.format(name) for notice in notices for name in names]
+    for _, keywords, _, _, pattern in signatures():
+        for text in texts:
+            if re.search(pattern, text):
+                assert re.search(TOPIC, text) and any(f" {k}" in f" {text}" for k in keywords.split("|")), (pattern, text)
