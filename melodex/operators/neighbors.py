@@ -1,39 +1,32 @@
 """Exact top-k item search against a set of reference items.
 
-The reference items are split into chunks of at most ``chunk_rows`` rows.
-Each chunk is shipped once to every executor as a broadcast variable and
-scored against every query row inside ``mapInPandas`` with numpy, keeping
-only each query's best ``k``; no (query, item) pair is ever materialised as
-a row. With more than one chunk the per-chunk winners (at most ``k`` per
-query and chunk) are merged by a top-k per query, so the answer is exact
-whatever the number of items, and a task never holds more than one chunk.
+Queries and reference items are dealt into blocks of bounded size, and every
+block of queries meets every block of items in a task of its own, where numpy
+scores them and keeps only each query's best ``k``. The winners of all blocks
+are merged by a top-k per query. The answer is exact whatever the number of
+items; no (query, item) pair becomes a row, and neither side passes through
+the driver or has to fit into one task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType)
 
 from melodex.operators.ranking import top_k_per_group
 
-# Largest reference chunk broadcast at once (rows).
+# Reference rows and query rows, on average, that meet in one task.
 CHUNK_ROWS = 50_000
+QUERY_ROWS = 2_500
 
 # Query rows scored together; bounds the distance matrix at QUERY_BLOCK x chunk.
 QUERY_BLOCK = 256
 
-RESULT_SCHEMA = StructType([
-    StructField("query_id", LongType(), False),
-    StructField("rank", IntegerType(), False),
-    StructField("item_id", LongType(), False),
-    StructField("score", DoubleType(), False),
-])
+RESULT_COLUMNS = ["query_id", "rank", "item_id", "score"]
 
 
 def _best_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,101 +45,73 @@ def _best_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np
     return chosen, scores[chosen]
 
 
-def _searcher(ref_b, k: int, mode: str, exclude_self: bool, feature_cols: list[str],
-              excluded_col: str | None):
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ref_ids, ref = ref_b.value
-        for batch in batches:
-            q_ids = batch["_qid"].to_numpy(dtype=np.int64)
-            if mode == "distance":
-                q = batch[feature_cols].to_numpy(dtype=np.float64)
-            else:
-                q = np.stack(batch["_vec"].to_numpy()).astype(np.float64) if len(batch) else \
-                    np.empty((0, ref.shape[1]))
-            out_q, out_r, out_i, out_s = [], [], [], []
-            for lo in range(0, len(batch), QUERY_BLOCK):
-                hi = min(lo + QUERY_BLOCK, len(batch))
+def _searcher(k: int, mode: str, exclude_self: bool, excluded: bool):
+    """Function that scores one block of queries against one block of items."""
+    def search(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(items):
+            ref_ids, ref = items["_id"].to_numpy(np.int64), np.stack(items["_vec"].to_numpy()).astype(np.float64)
+            q_ids, q = queries["_qid"].to_numpy(np.int64), np.stack(queries["_vec"].to_numpy()).astype(np.float64)
+            for lo in range(0, len(q), QUERY_BLOCK):
+                block = q[lo:lo + QUERY_BLOCK]
                 if mode == "distance":
-                    d2 = np.zeros((hi - lo, len(ref_ids)))
+                    d2 = np.zeros((len(block), len(ref)))
                     for j in range(q.shape[1]):
-                        d2 += (q[lo:hi, j, None] - ref[None, :, j]) ** 2
+                        d2 += (block[:, j, None] - ref[None, :, j]) ** 2
                     scores = np.sqrt(d2)  # ranked as reported, so that equal distances are ties
                 else:
-                    scores = -(q[lo:hi] @ ref.T)
+                    scores = -(block @ ref.T)
                 if exclude_self:
-                    scores[q_ids[lo:hi, None] == ref_ids[None, :]] = np.inf
-                for row in range(hi - lo):
-                    s = scores[row]
-                    if excluded_col is not None:
-                        banned = batch[excluded_col].iloc[lo + row]
-                        if banned is not None and len(banned):
-                            s = s.copy()
-                            s[np.isin(ref_ids, np.asarray(banned, dtype=np.int64))] = np.inf
+                    scores[q_ids[lo:lo + QUERY_BLOCK, None] == ref_ids[None, :]] = np.inf
+                for row, s in enumerate(scores, lo):
+                    if excluded and queries["_excluded"].iloc[row] is not None:
+                        s[np.isin(ref_ids, np.asarray(queries["_excluded"].iloc[row], dtype=np.int64))] = np.inf
                     idx, best = _best_k(s, ref_ids, k)
-                    if len(idx) == 0:
-                        continue
-                    out_q.append(np.full(len(idx), q_ids[lo + row], dtype=np.int64))
-                    out_r.append(np.arange(1, len(idx) + 1, dtype=np.int32))
-                    out_i.append(ref_ids[idx])
-                    out_s.append(best if mode == "distance" else -best)
-            if out_q:
-                yield pd.DataFrame({"query_id": np.concatenate(out_q), "rank": np.concatenate(out_r),
-                                    "item_id": np.concatenate(out_i), "score": np.concatenate(out_s)})
+                    found.append((np.full(len(idx), q_ids[row]), ref_ids[idx], best if mode == "distance" else -best))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "item_id", "score"), columns)))
     return search
 
 
-def _chunks(refs: DataFrame, id_col: str, chunk_rows: int) -> list[DataFrame]:
-    n = refs.count()
-    parts = max(1, math.ceil(n / chunk_rows))
-    if parts == 1:
-        return [refs]
-    tagged = refs.withColumn("_chunk", F.pmod(F.xxhash64(F.col(id_col)), F.lit(parts)))
-    return [tagged.where(F.col("_chunk") == c).drop("_chunk") for c in range(parts)]
-
-
-def _run(queries: DataFrame, refs: DataFrame, id_col: str, k: int, mode: str, exclude_self: bool,
-         feature_cols: list[str], ref_value, excluded_col: str | None, chunk_rows: int) -> DataFrame:
-    sc = queries.sparkSession.sparkContext
-    partials = []
-    for chunk in _chunks(refs, id_col, chunk_rows):
-        pdf = chunk.toPandas()
-        ids = pdf[id_col].to_numpy(dtype=np.int64)
-        matrix = ref_value(pdf)
-        ref_b = sc.broadcast((ids, matrix))
-        partials.append(queries.mapInPandas(
-            _searcher(ref_b, k, mode, exclude_self, feature_cols, excluded_col), RESULT_SCHEMA))
-    if len(partials) == 1:
-        return partials[0]
-    merged = partials[0]
-    for p in partials[1:]:
-        merged = merged.unionByName(p)
+def _run(queries: DataFrame, items: DataFrame, k: int, mode: str, exclude_self: bool,
+         chunk_rows: int, query_rows: int) -> DataFrame:
+    """Best ``k`` of items (_id, _vec) for each of queries (_qid, _vec, and _excluded if given)."""
+    query_blocks = max(1, math.ceil(queries.count() / query_rows))
+    item_blocks = max(1, math.ceil(items.count() / chunk_rows))
+
+    def dealt(rows: DataFrame, id_col: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64(id_col), F.lit(blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
+
+    left = dealt(queries, "_qid", "_query_block", query_blocks, "_item_block", item_blocks)
+    right = dealt(items, "_id", "_item_block", item_blocks, "_query_block", query_blocks)
+    keys = ["_query_block", "_item_block"]
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+        _searcher(k, mode, exclude_self, "_excluded" in queries.columns), "query_id long, item_id long, score double")
     order = [F.col("score").asc() if mode == "distance" else F.col("score").desc(), F.col("item_id").asc()]
-    return top_k_per_group(merged.drop("rank"), ["query_id"], k, order).select(*RESULT_SCHEMA.names)
+    return top_k_per_group(found, ["query_id"], k, order).select(*RESULT_COLUMNS)
 
 
 def nearest_by_distance(items: DataFrame, id_col: str, feature_cols: list[str], k: int,
-                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                        chunk_rows: int = CHUNK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """For every item, the ``k`` other items nearest in Euclidean distance, ties by smaller id.
 
     Returns (query_id, rank, item_id, score) with score the distance.
     """
-    queries = items.select(F.col(id_col).cast("long").alias("_qid"), *feature_cols)
-    refs = items.select(F.col(id_col).cast("long").alias(id_col), *feature_cols)
-    return _run(queries, refs, id_col, k, "distance", True, feature_cols,
-                lambda pdf: pdf[feature_cols].to_numpy(dtype=np.float64), None, chunk_rows)
+    refs = items.select(F.col(id_col).cast("long").alias("_id"),
+                        F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("_vec"))
+    return _run(refs.withColumnRenamed("_id", "_qid"), refs, k, "distance", True, chunk_rows, query_rows)
 
 
 def best_by_dot_product(queries: DataFrame, query_id: str, query_vec: str, items: DataFrame,
                         item_id: str, item_vec: str, k: int, excluded: str | None = None,
-                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                        chunk_rows: int = CHUNK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """For every query vector, the ``k`` items with the highest dot product, ties by smaller id.
 
     ``excluded`` names an array column of item ids a query must not get.
     Returns (query_id, rank, item_id, score).
     """
     q = queries.select(F.col(query_id).cast("long").alias("_qid"), F.col(query_vec).alias("_vec"),
-                       *([F.col(excluded)] if excluded else []))
-    refs = items.select(F.col(item_id).cast("long").alias(item_id), F.col(item_vec).alias("_vec"))
-    return _run(q, refs, item_id, k, "dot", False, [],
-                lambda pdf: np.stack(pdf["_vec"].to_numpy()).astype(np.float64) if len(pdf) else
-                np.empty((0, 0)), excluded, chunk_rows)
+                       *([F.col(excluded).alias("_excluded")] if excluded else []))
+    refs = items.select(F.col(item_id).cast("long").alias("_id"), F.col(item_vec).alias("_vec"))
+    return _run(q, refs, k, "dot", False, chunk_rows, query_rows)

@@ -1,9 +1,8 @@
 """Jobs over the song catalog and learned models of listening.
 
-The catalog is a shared dimension of at most a few tens of thousands of
-songs; the neighbour and recommendation searches broadcast it in chunks of
-checked size (see ``melodex.operators.neighbors``). Models use Spark ML,
-whose training is distributed.
+The neighbour and recommendation searches compare blocks of songs in tasks of
+their own (see ``melodex.operators.neighbors``). Models use Spark ML, whose
+training is distributed.
 """
 
 from __future__ import annotations

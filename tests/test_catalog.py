@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from melodex.operators.neighbors import nearest_by_distance
+from melodex.operators.neighbors import best_by_dot_product, nearest_by_distance
 from melodex.plans import catalog
 from tests.oracle import assert_same_rows, duck
 
@@ -37,12 +37,31 @@ def test_similar_songs_match_brute_force(spark, sf0001):
         assert np.allclose([x[2] for x in lst], [w[1] for w in want[sid]])
 
 
+def test_dot_products_match_brute_force(spark):
+    # Made-up vectors; some queries exclude items, one excludes all.
+    items = [(i, [float(i % 5), float(i * 7 % 11)]) for i in range(40)]
+    queries = [(q, [1.0, float(q % 3 - 1)], [] if q % 2 else [q, q + 1]) for q in range(20)] + [(99, [1.0, 1.0], list(range(40))), (98, [0.0, 0.0], None)]
+    got = best_by_dot_product(spark.createDataFrame(queries, "id long, v array<double>, no array<long>"), "id", "v",
+                              spark.createDataFrame(items, "id long, v array<double>"), "id", "v", 3, "no", chunk_rows=9, query_rows=6).collect()
+    want = []
+    for q, v, no in queries:
+        best = sorted((-np.dot(v, w), i) for i, w in items if i not in (no or []))[:3]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_search_without_items(spark):
+    none = spark.createDataFrame([], "song_id bigint, a double")
+    assert nearest_by_distance(none, "song_id", ["a"], 4).collect() == []
+    assert nearest_by_distance(spark.createDataFrame([(1, 0.5)], "song_id bigint, a double"), "song_id", ["a"], 4).collect() == []
+
+
 def test_chunked_search_equals_single_chunk(spark):
     # Made-up points with exact duplicates, so ties at distance 0 occur.
     pts = [(i, float(i % 7), float((i * 3) % 5)) for i in range(60)] + [(100, 1.0, 3.0), (101, 1.0, 3.0)]
     df = spark.createDataFrame(pts, "song_id bigint, a double, b double")
     one = nearest_by_distance(df, "song_id", ["a", "b"], 4).collect()
-    many = nearest_by_distance(df, "song_id", ["a", "b"], 4, chunk_rows=9).collect()
+    many = nearest_by_distance(df, "song_id", ["a", "b"], 4, chunk_rows=9, query_rows=7).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
 
 
