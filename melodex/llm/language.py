@@ -60,16 +60,29 @@ def _ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(buckets, 1), owners[0], letters
 
 
+def _even_limit(sizes: list[int], total: int) -> float:
+    """The limit at which groups of these ascending sizes, each cut down to it, have `total` rows together."""
+    for k, size in enumerate(sizes):
+        if size * (len(sizes) - k) > total:
+            return total / (len(sizes) - k)
+        total -= size
+    return max(sizes, default=0)
+
+
 def train(labelled: DataFrame, *, text_column: str = "text", label_column: str = "lang",
           max_rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Learn from rows with a label: the languages, and the matrix of log-probabilities (buckets by languages).
 
-    Larger tables are thinned to about `max_rows` rows by the hash of their text, the same ones in every run.
+    Of larger tables about `max_rows` rows are used, chosen by the hash of their text, the same ones in every run.
+    Only the languages with most rows are thinned, down to the same number of rows each, so that rare ones stay whole.
     """
     labelled = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label")).where("label is not null")
-    share = max_rows / max(labelled.select("label").count(), max_rows)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}  # a row for each column of the matrix
+    most = _even_limit(sorted(sizes.values()), max_rows)
+    thinned = {label: int(most / n * (1 << 20)) for label, n in sizes.items() if n > most}
+    if thinned:
+        share = F.create_map(*(F.lit(part) for pair in thinned.items() for part in pair))[F.col("label")]
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.coalesce(share, F.lit(1 << 20)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

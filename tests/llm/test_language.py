@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from melodex.llm.language import predict, run_document_languages, train
+from melodex.llm.language import _even_limit, predict, run_document_languages, train
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -23,6 +23,15 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got) and [r.score for r in got if r.lang_pred == "und"] == [0, 0, 0]
 
 
+def test_rare_languages_stay_whole(spark):
+    assert _even_limit([1, 5, 100, 200], 106) == 50 and _even_limit([3, 4], 7) == 4 and _even_limit([], 7) == 0
+    # words made up for the test
+    rows = [(f"{'ab' * (k % 7)} ba{k}", "xx") for k in range(3000)] + [("öde", "yy"), ("äöü", "yy")]
+    model = train(spark.createDataFrame(rows, "text string, lang string"), max_rows=100)
+    assert model[0] == ["xx", "yy"]
+    assert predict(spark.createDataFrame([("ÖDE äöü",)], "text string"), model).first().lang_pred == "yy"
+
+
 def test_nothing_to_learn(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = train(empty)
