@@ -253,6 +253,21 @@ def test_compaction_keeps_the_rows(spark, sf001):
     assert _sorted(compacted.select(*batch.columns)) == _sorted(batch)
 
 
+@pytest.mark.parametrize("run", [
+    ingest.run_history_compaction,
+])
+def test_shared_titles_write_one_row_for_a_message(spark, sf001, monkeypatch, run):
+    write, rows = HistoryStore.write_batch, []
+
+    def count_after(store, cands, batch_id):
+        write(store, cands, batch_id)
+        rows.append(store.log.read(after=batch_id - 1, upto=batch_id).count())
+
+    monkeypatch.setattr(HistoryStore, "write_batch", count_after)
+    run(spark, sf001)
+    assert 0 < sum(rows) <= read_table(spark, sf001, "listen_messages").count()
+
+
 def test_external_upsert_receives_batch_winners(spark, sf001, scratch):
     from melodex.sources.history_store import ExternalUpsert
     out = os.path.join(scratch, "external")
