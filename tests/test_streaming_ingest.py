@@ -258,6 +258,7 @@ def test_compaction_keeps_the_rows(spark, sf001):
     ingest.run_history_retention,
     ingest.run_ingest_batch_counts,
     ingest.run_ingest_listens,
+    ingest.run_live_hourly_taste,
 ])
 def test_shared_titles_write_one_row_for_a_message(spark, sf001, monkeypatch, run):
     write, rows = HistoryStore.write_batch, []
