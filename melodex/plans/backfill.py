@@ -43,7 +43,7 @@ def unread(records: DataFrame, commits: DataFrame) -> DataFrame:
 def missed_listens(records: DataFrame, commits: DataFrame, catalog: DataFrame) -> DataFrame:
     """The history rows of missed records that no later record of the same key replaces, with seq and song_id."""
     messages = records.select(topic_seq().alias("seq"), F.col("timestamp").alias("arrived_at"), "value")
-    winners = newest_per_key(listens.candidates(listens.decode(spread(messages)), catalog))
+    winners = newest_per_key(listens.leading_candidates(listens.decode(spread(messages)), listens.leading_songs(catalog)).drop("sharing"))
     return unread(winners.select("*", "seq.partition", "seq.offset"), commits)
 
 

@@ -7,6 +7,7 @@ import json
 
 from melodex.plans import backfill
 from melodex.schemas import SONG_ATTRIBUTES
+from melodex.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck
 
 RECORDS = "partition int, offset long, timestamp timestamp, value binary"
@@ -40,3 +41,10 @@ def test_the_latest_record_wins_across_partitions(spark):
     noted = commits.union(backfill.recovered_ranges(records, commits))
     assert backfill.missed_listens(records, noted, catalog).count() == 0
     assert backfill.recovered_ranges(records, noted).count() == 0
+
+
+def test_shared_titles_merge_one_row_for_a_record(spark, sf001, monkeypatch):
+    newest, rows = backfill.newest_per_key, []
+    monkeypatch.setattr(backfill, "newest_per_key", lambda versions: rows.append(versions.count()) or newest(versions))
+    backfill.run_backfill_missed_listens(spark, sf001)
+    assert 0 < sum(rows) <= read_table(spark, sf001, "listen_topic").count()
