@@ -392,7 +392,7 @@ def run_unmatched_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after every message is merged, computed as one batch job."""
-    cands = candidates(decode(_messages(spark, tables_dir)), _catalog(spark, tables_dir))
+    cands = leading_candidates(decode(_messages(spark, tables_dir)), leading_songs(_catalog(spark, tables_dir)))
     return merge_history(_stored(spark, tables_dir), cands)
 
 

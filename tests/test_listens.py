@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from melodex.functions import events
-from melodex.plans import listens
+from melodex.plans import audience, listens
 from melodex.schemas import HISTORY_SCHEMA
 from melodex.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck
@@ -70,6 +70,16 @@ def test_edge_merge(edge):
                       "2024-03-03 22:01": (5, "Alpha", 0.5)}
 
 
+@pytest.mark.parametrize("run", [
+    audience.run_artist_royalty_shares,
+])
+def test_shared_titles_merge_one_row_for_a_message(spark, sf001, monkeypatch, run):
+    merge, rows = listens.merge_history, []
+    monkeypatch.setattr(listens, "merge_history", lambda stored, cands: rows.append(cands.count()) or merge(stored, cands))
+    run(spark, sf001)
+    assert 0 < sum(rows) <= read_table(spark, sf001, "listen_messages").count()
+
+
 def test_edge_merge_replay_changes_nothing(edge):
     msgs, catalog, stored = edge
     once = listens.merge_history(stored, listens.candidates(listens.decode(msgs), catalog))
