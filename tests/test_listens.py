@@ -72,6 +72,7 @@ def test_edge_merge(edge):
 
 @pytest.mark.parametrize("run", [
     audience.run_artist_royalty_shares,
+    listens.run_listener_song_transitions,
 ])
 def test_shared_titles_merge_one_row_for_a_message(spark, sf001, monkeypatch, run):
     merge, rows = listens.merge_history, []
