@@ -74,6 +74,7 @@ def test_edge_merge(edge):
     audience.run_artist_royalty_shares,
     listens.run_listener_song_transitions,
     audience.run_daily_listen_chart,
+    audience.run_listener_cohorts,
 ])
 def test_shared_titles_merge_one_row_for_a_message(spark, sf001, monkeypatch, run):
     merge, rows = listens.merge_history, []
