@@ -10,6 +10,7 @@ message's song exactly. Candidates are merged into the history by key
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,19 @@ def _with_songs(decoded: DataFrame, songs: DataFrame, *extra: str) -> DataFrame:
         *[F.col(src).alias(dst) for src, dst in SONG_ATTRIBUTES], *extra)
 
 
+def spread_matches(messages: DataFrame, catalog: DataFrame, rows_per_task: int = 2_000_000) -> DataFrame:
+    """Messages dealt over so many tasks that each makes about ``rows_per_task`` enriched rows.
+
+    Songs that share a title multiply their messages, so the size of the
+    input alone doesn't tell how long a task runs. A message is taken to
+    match as many songs as share a song's title on average.
+    """
+    sharing = prepare_catalog(catalog).groupBy("name").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    matches = sharing.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+    tasks = math.ceil(messages.count() * matches / rows_per_task)
+    return spread(messages, max(tasks, messages.sparkSession.sparkContext.defaultParallelism))
+
+
 def _complete(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("name").isNotNull() & F.col("time").isNotNull()
                          & F.col("date").isNotNull() & F.col("hour").isNotNull())
@@ -375,7 +389,9 @@ def run_decode_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_enrich_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich(decode(_messages(spark, tables_dir)), _catalog(spark, tables_dir))
+    messages = read_table(spark, tables_dir, MESSAGES_TABLE).select("seq", "arrived_at", "value")
+    catalog = _catalog(spark, tables_dir)
+    return enrich(decode(spread_matches(messages, catalog)), catalog)
 
 
 def run_listen_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ def test_shared_titles_merge_one_row_for_a_message(spark, sf001, monkeypatch, ru
     assert 0 < sum(rows) <= read_table(spark, sf001, "listen_messages").count()
 
 
+def test_shared_titles_get_more_tasks(edge):
+    messages, catalog, _ = edge  # 7 messages; a song's title has 5/3 songs on average
+    assert listens.spread_matches(messages.coalesce(1), catalog, 0.1).rdd.getNumPartitions() == 117
+
+
 def test_edge_merge_replay_changes_nothing(edge):
     msgs, catalog, stored = edge
     once = listens.merge_history(stored, listens.candidates(listens.decode(msgs), catalog))
