@@ -238,6 +238,13 @@ def test_console_debug_prints_batches(spark, sf0001, scratch, capfd):
     assert out.count(" | ") // (len(listens.run_enrich_listens(spark, sf0001).columns) - 1) > listens.run_enrich_listens(spark, sf0001).count()
 
 
+def test_printed_lines_travel_in_blocks(spark):
+    lines = spark.range(0, 5000, 1, 1).select(F.concat(F.lit("é "), "id").alias("line"))
+    blocks = ingest.line_blocks(lines).collect()
+    assert len(blocks) <= 2
+    assert "\n".join(map(ingest.block_text, blocks)) == "\n".join(f"é {k}" for k in range(5000))
+
+
 def test_table_stored_as_a_folder_is_streamed(spark, sf0001, scratch):
     messages = read_table(spark, sf0001, "listen_messages")
     messages.repartition(3).write.parquet(os.path.join(scratch, "listen_messages.parquet"))
