@@ -34,9 +34,12 @@ def calendar_day(date: Column | str) -> Column:
     return F.when(date.rlike("^20[0-9]{2}-[0-9]{2}-[0-9]{2}$"), date.try_cast("date"))
 
 
-def newest_per_key(versions: DataFrame) -> DataFrame:
-    """One row per key: the one with the highest seq, then song_id. Stored rows have neither, so any candidate wins."""
-    return latest_per_key(versions, HISTORY_KEY, [F.col("seq").desc_nulls_last(), F.col("song_id").desc_nulls_last()])
+def newest_per_key(versions: DataFrame, *derived: str) -> DataFrame:
+    """One row per key: the one with the highest seq, then song_id. Stored rows have neither, so any candidate wins.
+
+    ``derived`` names columns that follow from the key, for rows that are already dealt by them.
+    """
+    return latest_per_key(versions, [*derived, *HISTORY_KEY], [F.col("seq").desc_nulls_last(), F.col("song_id").desc_nulls_last()])
 
 
 def _stored_versions(stored: DataFrame, seq_type: DataType) -> DataFrame:
@@ -74,9 +77,17 @@ class HistoryStore:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.base.select(*[F.col(n).cast(t) for n, t in HISTORY_COLUMNS])
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows with a ``date``, and their ``day``, brought together by day as the change log keeps them.
+
+        Whoever adds columns to the rows without moving them can arrange
+        them first, while they are short.
+        """
+        return rows.withColumn("day", calendar_day("date")).hint("rebalance", "day")
+
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
-        """Log one batch's candidates; readers pick each key's winner."""
-        self.log.write(cands.withColumn("day", calendar_day("date")), batch_id)
+        """Log one batch's candidates; readers pick each key's winner. Those with a ``day`` count as arranged."""
+        self.log.write_arranged(cands if "day" in cands.columns else self.arrange(cands), batch_id)
 
     def _versions(self, upto: int | None = None) -> DataFrame:
         """The rows of the newest snapshot and of the batches after it, up to ``upto``."""
@@ -88,7 +99,14 @@ class HistoryStore:
         return start.unionByName(self.log.read(after=folded, upto=upto).drop("batch_id"))
 
     def read(self) -> DataFrame:
-        """The history as it stands: one row per key."""
+        """The history as it stands: one row per key.
+
+        A snapshot has one row per key already, so it is only merged if
+        the log holds batches after it.
+        """
+        folded = max(self.snapshots.batches(), default=None)
+        if folded is not None and folded >= max(self.log.batches(), default=folded):
+            return self.snapshots.read(after=folded - 1, upto=folded).select(*HISTORY_NAMES)
         return newest_per_key(self._versions()).select(*HISTORY_NAMES)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
@@ -117,16 +135,16 @@ class HistoryStore:
 
         The snapshot keeps each row's seq, so an older message that comes
         later still loses. Batches that arrive meanwhile stay in the log.
-        Rows are rebalanced on day, so each day gets a few well-sized files
-        (a very large day is still split), sorted by name, hour and newest
-        time, the order lookups read them in. Without new batches nothing
-        is written.
+        Rows are dealt by ranges of day and key, which both brings a key's
+        versions together and gives each day a few well-sized files (a very
+        large day is still split), sorted by name, hour and newest time, the
+        order lookups read them in. Without new batches nothing is written.
         """
         upto = max(self.log.batches(), default=-1)
         folded = max(self.snapshots.batches(), default=None)
         if folded is not None and folded >= upto:
             return folded
-        rows = newest_per_key(self._versions(upto)).hint("rebalance", "day")
+        rows = newest_per_key(self._versions(upto).repartitionByRange("day", *HISTORY_KEY), "day")
         self.snapshots.write_arranged(rows.sortWithinPartitions("day", "name", "date", "hour", F.col("time").desc()), upto)
         return upto
 
@@ -166,6 +184,10 @@ class ExternalUpsert:
         self.fmt = fmt
         self.options = options
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are, since the store orders them itself."""
+        return rows
+
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
         winners = latest_per_key(cands, HISTORY_KEY, [F.col("seq").desc(), F.col("song_id").desc()])
         (winners.select(*HISTORY_NAMES).write.format(self.fmt).options(**self.options)

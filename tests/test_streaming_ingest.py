@@ -279,6 +279,40 @@ def test_shared_titles_write_one_row_for_a_message(spark, sf001, monkeypatch, ru
     assert 0 < sum(rows) <= read_table(spark, sf001, "listen_messages").count()
 
 
+@pytest.mark.parametrize("run", [
+    ingest.run_history_retention,
+])
+def test_messages_move_before_they_carry_their_song(spark, sf0001, monkeypatch, run):
+    write, plans = HistoryStore.write_batch, []
+
+    def note_plan(store, cands, batch_id):
+        plans.append(cands._jdf.queryExecution().optimizedPlan().toString())
+        write(store, cands, batch_id)
+
+    monkeypatch.setattr(HistoryStore, "write_batch", note_plan)
+    run(spark, sf0001)
+    assert plans
+    for plan in plans:  # a plan is printed from its last step to its first
+        assert 0 <= plan.find("Join") < plan.find("RebalancePartitions")
+
+
+def test_folding_moves_rows_once_and_reading_a_snapshot_never(spark, scratch, monkeypatch):
+    store = HistoryStore(spark, scratch)
+    for k in range(3):
+        store.write_batch(candidates(spark, [("ann", f"2026-03-0{d} 10:05", f"{k}", 10 * k + d, 1) for d in range(k + 1, 6)]), k)
+    write, plans = store.snapshots.write_arranged, []
+
+    def note_plan(rows, upto):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, upto)
+
+    monkeypatch.setattr(store.snapshots, "write_arranged", note_plan)
+    store.compact()
+    assert [p.count("Exchange") for p in plans] == [1]
+    assert shown(store) == [("ann", f"2026-03-0{d} 10:05", str(min(d - 1, 2))) for d in range(1, 6)]
+    assert "Exchange" not in store.read()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_external_upsert_receives_batch_winners(spark, sf001, scratch):
     from melodex.sources.history_store import ExternalUpsert
     out = os.path.join(scratch, "external")
