@@ -8,6 +8,11 @@ snapshot and the batches after it. They see one row per key (name, date,
 hour, time): the candidate with the highest seq, then song_id, and the
 stored row only where no candidate exists.
 
+The attributes of a song are the same in every listen of it, so an ingest
+keeps its songs once, and its candidates only refer to them: ``songs`` is the
+number of the kept catalog, ``song_no`` the song in it. Rows are merged in that
+short form, and get their attributes when they are read.
+
 Snapshot and log are partitioned by ``day``, the calendar day that a row's
 ``date`` names. ``date`` itself is text that clients write, so it stays
 data: an empty or endless one must not become a folder name.
@@ -21,12 +26,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
+from melodex.operators.joins import broadcast_if_small
 from melodex.operators.latest import latest_per_key
-from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, HISTORY_SCHEMA
+from melodex.schemas import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_NAMES, HISTORY_SCHEMA, SONG_ATTRIBUTES
 from melodex.sources.batch_log import BatchLog, path_exists
 
 DEFAULT_GRACE_SECONDS = 3600.0
 
+# What a history row takes from the catalog.
+SONG_COLUMNS = ["song", *[name for _, name in SONG_ATTRIBUTES]]
+
+# Where the store keeps the song of a row; null in rows that carry it themselves.
+SONG_REFERENCE = ["songs", "song_no"]
+
 
 def calendar_day(date: Column | str) -> Column:
     """The day of this century that ``yyyy-MM-dd`` text names; null for any other text, so days stay few."""
@@ -46,6 +58,10 @@ def _stored_versions(stored: DataFrame, seq_type: DataType) -> DataFrame:
     return stored.select(*HISTORY_NAMES, F.lit(None).cast(seq_type).alias("seq"), F.lit(None).cast("bigint").alias("song_id"))
 
 
+def _carrying_songs(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({c: F.lit(None).cast("long") for c in SONG_REFERENCE})
+
+
 def merge_latest(stored: DataFrame, cands: DataFrame) -> DataFrame:
     """One row per key: the newest candidate, else the stored row."""
     versions = _stored_versions(stored, cands.schema["seq"].dataType).unionByName(cands.select(*HISTORY_NAMES, "seq", "song_id"))
@@ -67,9 +83,12 @@ class HistoryStore:
         self.base = base
         self.seq_type = seq_type or LongType()
         schema = StructType(list(HISTORY_SCHEMA.fields) + [
-            StructField("seq", self.seq_type, True), StructField("song_id", LongType(), True), StructField("day", DateType(), True)])
+            StructField("seq", self.seq_type, True), StructField("song_id", LongType(), True),
+            *[StructField(c, LongType(), True) for c in SONG_REFERENCE], StructField("day", DateType(), True)])
         self.log = BatchLog(spark, f"{self.root}/changes", schema, partition_by=["day"])
         self.snapshots = BatchLog(spark, f"{self.root}/snapshots", schema, partition_by=["day"], number="upto")
+        self.songs = BatchLog(spark, f"{self.root}/songs", StructType(
+            [StructField("song_no", LongType(), True), *[f for f in HISTORY_SCHEMA.fields if f.name in SONG_COLUMNS]]), number="songs")
 
     def stored(self) -> DataFrame:
         """The history that the store started from."""
@@ -85,15 +104,43 @@ class HistoryStore:
         """
         return rows.withColumn("day", calendar_day("date")).hint("rebalance", "day")
 
+    def keep_songs(self, catalog: DataFrame) -> DataFrame:
+        """Keep the songs of a catalog that has one for each name; return them with a reference instead of their attributes.
+
+        Kept songs stay as long as the store, since any row may refer to them.
+        """
+        number = max(self.songs.batches(), default=-1) + 1
+        types = dict(HISTORY_COLUMNS)
+        songs = catalog.select(F.col("name").alias("song"), *[F.col(c).cast(types[n]).alias(n) for c, n in SONG_ATTRIBUTES])
+        self.songs.write(songs.withColumn("song_no", F.monotonically_increasing_id()), number)
+        kept = self.songs.read(after=number - 1, upto=number).select(F.col("song").alias("name"), *SONG_REFERENCE)
+        return catalog.withColumns({c: F.lit(None).cast(catalog.schema[c].dataType) for c, _ in SONG_ATTRIBUTES}).join(kept, "name")
+
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
-        """Log one batch's candidates; readers pick each key's winner. Those with a ``day`` count as arranged."""
+        """Log one batch's candidates; readers pick each key's winner.
+
+        Those with a ``day`` count as arranged. Those that refer to a kept
+        song don't repeat its title.
+        """
+        if "song_no" in cands.columns:
+            cands = cands.withColumn("song", F.when(F.col("song_no").isNull(), F.col("song")))
+        else:
+            cands = _carrying_songs(cands)
         self.log.write_arranged(cands if "day" in cands.columns else self.arrange(cands), batch_id)
 
+    def _whole(self, rows: DataFrame) -> DataFrame:
+        """The rows as history rows, with the attributes of the songs that they name."""
+        if not self.songs.batches():
+            return rows.select(*HISTORY_NAMES)
+        kept = self.songs.read().select(*SONG_REFERENCE, F.struct(*SONG_COLUMNS).alias("_song"))
+        found = rows.join(broadcast_if_small(kept), SONG_REFERENCE, "left")
+        return found.select(*[F.coalesce(f"_song.{n}", n).alias(n) if n in SONG_COLUMNS else n for n in HISTORY_NAMES])
+
     def _versions(self, upto: int | None = None) -> DataFrame:
         """The rows of the newest snapshot and of the batches after it, up to ``upto``."""
         folded = max(self.snapshots.batches(), default=None)
         if folded is None:
-            start = _stored_versions(self.stored(), self.seq_type).withColumn("day", calendar_day("date"))
+            start = _carrying_songs(_stored_versions(self.stored(), self.seq_type)).withColumn("day", calendar_day("date"))
         else:
             start = self.snapshots.read(after=folded - 1, upto=folded).drop("upto")
         return start.unionByName(self.log.read(after=folded, upto=upto).drop("batch_id"))
@@ -106,8 +153,8 @@ class HistoryStore:
         """
         folded = max(self.snapshots.batches(), default=None)
         if folded is not None and folded >= max(self.log.batches(), default=folded):
-            return self.snapshots.read(after=folded - 1, upto=folded).select(*HISTORY_NAMES)
-        return newest_per_key(self._versions()).select(*HISTORY_NAMES)
+            return self._whole(self.snapshots.read(after=folded - 1, upto=folded))
+        return self._whole(newest_per_key(self._versions()))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the groups in ``keys`` (any subset of the key columns).
@@ -116,7 +163,7 @@ class HistoryStore:
         merge, so the cost follows the groups asked for, not the size of
         the history.
         """
-        return newest_per_key(self._versions().join(keys, keys.columns, "left_semi")).select(*HISTORY_NAMES)
+        return self._whole(newest_per_key(self._versions().join(keys, keys.columns, "left_semi")))
 
     def read_hour(self, name: str, date: str, hour: int) -> DataFrame:
         """The current rows of one listener-hour, read from the folders of its day alone.
@@ -128,7 +175,7 @@ class HistoryStore:
         versions = self._versions()
         of_day = versions.where(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
         found = of_day.where((F.col("name") == name) & (F.col("date") == date) & (F.col("hour") == hour))
-        return newest_per_key(found).select(*HISTORY_NAMES)
+        return self._whole(newest_per_key(found))
 
     def compact(self) -> int:
         """Fold the change log into a new snapshot; return the last batch that it holds.
@@ -188,6 +235,10 @@ class ExternalUpsert:
         """The rows as they are, since the store orders them itself."""
         return rows
 
+    def keep_songs(self, catalog: DataFrame) -> DataFrame:
+        """The songs as they are, since every row is sent whole."""
+        return catalog
+
     def write_batch(self, cands: DataFrame, batch_id: int) -> None:
         winners = latest_per_key(cands, HISTORY_KEY, [F.col("seq").desc(), F.col("song_id").desc()])
         (winners.select(*HISTORY_NAMES).write.format(self.fmt).options(**self.options)

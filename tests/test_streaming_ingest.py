@@ -14,7 +14,7 @@ from tests.oracle import rounded_rows
 
 from melodex.plans import history as history_plans
 from melodex.plans import listens
-from melodex.schemas import HISTORY_COLUMNS, HISTORY_NAMES
+from melodex.schemas import HISTORY_COLUMNS, HISTORY_NAMES, HISTORY_SCHEMA, SONG_ATTRIBUTES
 from melodex.sources import tables as sources_tables
 from melodex.sources.history_store import HistoryStore, create_history_table, merge_latest
 from melodex.sources.tables import read_table
@@ -299,6 +299,38 @@ def test_messages_move_before_they_carry_their_song(spark, sf0001, monkeypatch,
         assert 0 <= plan.find("Join") < plan.find("RebalancePartitions")
 
 
+@pytest.mark.parametrize("run", [
+    ingest.run_ingest_batch_counts,
+])
+def test_logged_listens_refer_to_their_song(spark, sf0001, monkeypatch, run):
+    write, logged = HistoryStore.write_batch, []
+
+    def note_rows(store, cands, batch_id):
+        write(store, cands, batch_id)
+        attributes = [F.count(c) for c in ("song", "artists", "album_name", "tempo")]
+        logged.append(store.log.read(after=batch_id - 1, upto=batch_id).agg(F.count("song_no"), *attributes).first())
+
+    monkeypatch.setattr(HistoryStore, "write_batch", note_rows)
+    run(spark, sf0001)
+    assert logged and all(row[0] > 0 and not any(row[1:]) for row in logged)
+
+
+def test_songs_with_one_id_keep_their_own_attributes(spark, scratch):
+    """Catalog and messages are made up for the test."""
+    catalog = spark.createDataFrame([(7, "a", "ann"), (7, "b", "bob"), (None, "c", "cat")], "song_id long, name string, artists string")
+    catalog = catalog.select("*", *[F.lit(None).cast(HISTORY_SCHEMA[n].dataType).alias(c) for c, n in SONG_ATTRIBUTES if c != "artists"])
+    messages = spark.createDataFrame([(k, f'{{"id": 1, "name": "dan", "song": "{s}", "time": "2026-03-05 10:0{k}"}}') for k, s in enumerate("abc")],
+                                     "seq long, value string")
+    messages = messages.select("seq", F.lit("2026-03-05 11:00").cast("timestamp").alias("arrived_at"), F.col("value").cast("binary").alias("value"))
+    store = HistoryStore(spark, f"{scratch}/store")
+    for k in range(2):  # each ingest keeps its songs anew
+        ingest.ListenIngest(spark, store, catalog, f"{scratch}/counts").process(messages.where(F.col("seq") % 2 == k), k)
+    want = [("a", "ann"), ("b", "bob"), ("c", "cat")]
+    assert sorted((r.song, r.artists) for r in store.read().collect()) == want
+    store.compact()
+    assert sorted((r.song, r.artists) for r in store.read().collect()) == want
+
+
 def test_folding_moves_rows_once_and_reading_a_snapshot_never(spark, scratch, monkeypatch):
     store = HistoryStore(spark, scratch)
     for k in range(3):
