@@ -121,12 +121,15 @@ class HistoryStore:
 
         Those with a ``day`` count as arranged. Those that refer to a kept
         song don't repeat its title.
+        Files are sorted by key, so that neighbours have much in common
+        and take less room, here and whenever they are merged.
         """
         if "song_no" in cands.columns:
             cands = cands.withColumn("song", F.when(F.col("song_no").isNull(), F.col("song")))
         else:
             cands = _carrying_songs(cands)
-        self.log.write_arranged(cands if "day" in cands.columns else self.arrange(cands), batch_id)
+        cands = cands if "day" in cands.columns else self.arrange(cands)
+        self.log.write_arranged(cands.sortWithinPartitions("day", *HISTORY_KEY), batch_id)
 
     def _whole(self, rows: DataFrame) -> DataFrame:
         """The rows as history rows, with the attributes of the songs that they name."""
@@ -149,12 +152,13 @@ class HistoryStore:
         """The history as it stands: one row per key.
 
         A snapshot has one row per key already, so it is only merged if
-        the log holds batches after it.
+        the log holds batches after it. Rows are dealt by ranges of the
+        key, which keeps neighbours together while they are moved.
         """
         folded = max(self.snapshots.batches(), default=None)
         if folded is not None and folded >= max(self.log.batches(), default=folded):
             return self._whole(self.snapshots.read(after=folded - 1, upto=folded))
-        return self._whole(newest_per_key(self._versions()))
+        return self._whole(newest_per_key(self._versions().repartitionByRange(*HISTORY_KEY)))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the groups in ``keys`` (any subset of the key columns).
@@ -231,10 +235,6 @@ class ExternalUpsert:
         self.fmt = fmt
         self.options = options
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are, since the store orders them itself."""
-        return rows
-
     def keep_songs(self, catalog: DataFrame) -> DataFrame:
         """The songs as they are, since every row is sent whole."""
         return catalog

@@ -299,6 +299,29 @@ def test_messages_move_before_they_carry_their_song(spark, sf0001, monkeypatch,
         assert 0 <= plan.find("Join") < plan.find("RebalancePartitions")
 
 
+@pytest.mark.parametrize("run", [
+    ingest.run_ingest_listens,
+])
+def test_messages_move_without_their_title(spark, sf0001, monkeypatch, run):
+    arrange, moved = HistoryStore.arrange, []
+
+    def note_columns(store, rows):
+        moved.append(set(rows.columns))
+        return arrange(store, rows)
+
+    monkeypatch.setattr(HistoryStore, "arrange", note_columns)
+    run(spark, sf0001)
+    assert moved and all(columns == {"seq", "id", "name", "time", "date", "song_no"} for columns in moved)
+
+
+def test_logged_batches_are_sorted_by_key(spark, scratch):
+    store = HistoryStore(spark, scratch)
+    store.write_batch(candidates(spark, [(f"n{k * 7 % 10}", f"2026-03-05 10:0{k % 3}", "tune", k, 1) for k in range(40)]), 0)
+    for file in store.log.read().inputFiles():
+        keys = [(r.name, r.time) for r in spark.read.parquet(file).collect()]
+        assert len(keys) > 1 and keys == sorted(keys)
+
+
 @pytest.mark.parametrize("run", [
     ingest.run_ingest_batch_counts,
     ingest.run_ingest_listens,
